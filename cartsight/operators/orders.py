@@ -189,8 +189,9 @@ def seller_score_asof(
     review at the purchase instant does not count. Adds
     ``seller_avg_review_score`` to ``orders`` (NULL when there is none).
     """
+    payload = F.struct(*[F.col(c) for c in orders.columns])
     left = orders.select(
-        F.col("order_id").alias("_oid"),
+        payload.alias("_order"),
         F.col(seller_col).alias("_seller"),
         F.col(ts_col).alias("_ts"),
         F.lit(0).alias("_side"),
@@ -199,7 +200,7 @@ def seller_score_asof(
         F.lit(None).cast("int").alias("_score"),
     )
     right = credited.select(
-        F.lit(None).cast("string").alias("_oid"),
+        F.lit(None).cast(orders.select(payload.alias("p")).schema["p"].dataType).alias("_order"),
         F.col("seller_id").alias("_seller"),
         F.col("review_creation_date").alias("_ts"),
         F.lit(1).alias("_side"),
@@ -217,13 +218,13 @@ def seller_score_asof(
             "_s": F.coalesce(F.col("_score").cast("long"), F.lit(0).cast("long")),
         },
     )
-    scores = scanned.where(F.col("_side") == 0).select(
-        F.col("_oid").alias("order_id"),
+    # The orders ride through the scan as a struct, so they are read once.
+    return scanned.where(F.col("_side") == 0).select(
+        "_order.*",
         F.when(F.col("_n") > 0, F.col("_s").cast("double") / F.col("_n")).alias(
             "seller_avg_review_score"
         ),
     )
-    return orders.join(scores, "order_id", "left")
 
 
 def order_grain(

@@ -45,17 +45,25 @@ def running_aggregates(
     * ``lasts[name]`` is the value, from the latest such row where it is not
       NULL, of that expression (use a struct to carry several columns
       together), NULL when there is none.
+
+    Key columns must not be NULL: rows with a NULL key only see their own
+    bucket.
     """
     sums = sums or {}
     lasts = lasts or {}
     ordered = [F.col(c) if isinstance(c, str) else c for c in order_cols]
-    work = df.withColumn("_rb", bucket).withColumn("_ro", F.struct(*ordered))
-    for name, expr in sums.items():
-        work = work.withColumn(f"_rs_{name}", expr)
-    for name, expr in lasts.items():
-        work = work.withColumn(f"_rl_{name}", expr)
-
+    original = df.columns
     group = keys + ["_rb"]
+    # One hash exchange on (key, bucket); the totals branch and the row branch
+    # both read it, so the input is shuffled (and computed) once.
+    work = df.select(
+        "*",
+        bucket.alias("_rb"),
+        F.struct(*ordered).alias("_ro"),
+        *[expr.alias(f"_rs_{n}") for n, expr in sums.items()],
+        *[expr.alias(f"_rl_{n}") for n, expr in lasts.items()],
+    ).repartition(*group)
+
     aggs = [F.sum(f"_rs_{n}").alias(f"_ts_{n}") for n in sums]
     aggs += [
         F.max_by(F.col(f"_rl_{n}"), F.when(F.col(f"_rl_{n}").isNotNull(), F.col("_ro"))).alias(
@@ -71,25 +79,23 @@ def running_aggregates(
         *[F.sum(f"_ts_{n}").over(before).alias(f"_ps_{n}") for n in sums],
         *[F.last(f"_tl_{n}", ignorenulls=True).over(before).alias(f"_pl_{n}") for n in lasts],
     )
-    cond = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(renamed[c])) for c in group])
-    joined = work.join(prior, cond, "inner").drop(*renamed.values())
+    cond = reduce(lambda a, b: a & b, [F.col(c) == F.col(renamed[c]) for c in group])
+    joined = work.join(prior, cond, "left")
     end = Window.currentRow if include_current else -1
     inside = (
         Window.partitionBy(*[F.col(c) for c in group])
         .orderBy(*ordered)
         .rowsBetween(Window.unboundedPreceding, end)
     )
-    out = joined
-    for n in sums:
-        out = out.withColumn(
-            n,
+    outputs = [
+        (
             F.coalesce(F.sum(f"_rs_{n}").over(inside), F.lit(0))
-            + F.coalesce(F.col(f"_ps_{n}"), F.lit(0)),
-        )
-    for n in lasts:
-        out = out.withColumn(
-            n, F.coalesce(F.last(f"_rl_{n}", ignorenulls=True).over(inside), F.col(f"_pl_{n}"))
-        )
-    drop = ["_rb", "_ro"] + [f"_rs_{n}" for n in sums] + [f"_rl_{n}" for n in lasts]
-    drop += [f"_ps_{n}" for n in sums] + [f"_pl_{n}" for n in lasts]
-    return out.drop(*drop)
+            + F.coalesce(F.col(f"_ps_{n}"), F.lit(0))
+        ).alias(n)
+        for n in sums
+    ]
+    outputs += [
+        F.coalesce(F.last(f"_rl_{n}", ignorenulls=True).over(inside), F.col(f"_pl_{n}")).alias(n)
+        for n in lasts
+    ]
+    return joined.select(*[F.col(c) for c in original if c not in sums and c not in lasts], *outputs)

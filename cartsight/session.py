@@ -59,3 +59,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint folder for one run's outputs."""
     base = checkpoint_dir(spark)
     return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def cut_lineage(df):
+    """Write ``df`` to the checkpoint folder and continue from the written copy.
+
+    Used where several later stages read one intermediate result: they scan
+    the copy instead of recomputing (and re-planning) its whole lineage, and
+    a lost executor costs a re-read, not a recomputation.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
