@@ -47,3 +47,10 @@ def parse_event_time(c: str | Column) -> Column:
     """
     c = _col(c)
     return F.when(c.rlike(EVENT_TIME_PATTERN), c.try_cast("timestamp"))
+
+
+def as_shop_time(df, name: str) -> Column:
+    """A time column as a timestamp: parsed from shop text, or kept when already typed."""
+    if dict(df.dtypes).get(name) == "string":
+        return parse_shop_time(name)
+    return F.col(name).cast("timestamp")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartsight.functions.temporal import parse_shop_time
+from cartsight.functions.temporal import as_shop_time
 from cartsight.operators.ordering import newest_rows
 from cartsight.operators.running import running_aggregates, time_bucket
 from cartsight.schemas import PURCHASE_STATUSES
@@ -25,7 +25,7 @@ def stage_orders(shop_orders: DataFrame) -> DataFrame:
         F.col("order_id").cast("string"),
         F.col("customer_id").cast("string"),
         F.col("order_status").cast("string"),
-        parse_shop_time("order_purchase_timestamp").alias("order_purchase_timestamp"),
+        as_shop_time(shop_orders, "order_purchase_timestamp").alias("order_purchase_timestamp"),
     ).where(F.col("order_purchase_timestamp").isNotNull())
 
 
@@ -53,7 +53,7 @@ def stage_reviews(order_reviews: DataFrame) -> DataFrame:
         F.col("review_id").cast("string"),
         F.col("order_id").cast("string"),
         F.col("review_score").cast("int"),
-        parse_shop_time("review_creation_date").alias("review_creation_date"),
+        as_shop_time(order_reviews, "review_creation_date").alias("review_creation_date"),
     ).where(F.col("review_creation_date").isNotNull())
 
 
