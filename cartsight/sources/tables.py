@@ -89,3 +89,43 @@ def read_json_record(spark: SparkSession, path: str) -> dict | None:
         return None
     rows = spark.read.text(latest).collect()
     return json.loads(rows[0]["value"]) if rows else None
+
+
+def write_batch(df: DataFrame, path: str, batch_id: int) -> str:
+    """Write one micro-batch's rows idempotently, never replacing earlier files.
+
+    Each attempt goes to ``batch=<id>/attempt=<uuid>``; readers take one
+    complete attempt per batch, so a replayed batch (which recomputes the
+    same rows from the same offsets and state) is counted once.
+    """
+    import uuid
+
+    target = f"{path.rstrip('/')}/batch={int(batch_id):012d}/attempt={uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(target)
+    return target
+
+
+def complete_batches(spark: SparkSession, path: str) -> list[str]:
+    """One complete attempt folder per batch under ``path``, in batch order."""
+    fs, jpath, jvm = _fs(spark, path)
+    if not fs.exists(jpath):
+        return []
+    chosen = []
+    for batch in sorted(fs.listStatus(jpath), key=lambda s: s.getPath().getName()):
+        if not batch.getPath().getName().startswith("batch="):
+            continue
+        attempts = sorted(fs.listStatus(batch.getPath()), key=lambda s: s.getPath().getName())
+        for attempt in attempts:
+            success = jvm.org.apache.hadoop.fs.Path(attempt.getPath(), "_SUCCESS")
+            if fs.exists(success):
+                chosen.append(attempt.getPath().toString())
+                break
+    return chosen
+
+
+def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
+    """All micro-batch rows written by :func:`write_batch`, each batch once."""
+    paths = complete_batches(spark, path)
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
