@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cartsight.operators.ordering import latest_n
 from cartsight.operators.running import running_aggregates, time_bucket
+from cartsight.session import cut_lineage
 from cartsight.schemas import (
     FEATURE_COLUMNS,
     LABEL_COLUMN,
@@ -225,8 +226,9 @@ def point_in_time_join(
     frame = spine
     for name, rows in views.items():
         spec = specs[name]
-        frame = asof_attach(
-            frame, spec.key, "event_timestamp", "session_id", rows, spec, f"_m_{name}"
+        # Each pass is written once, so the next pass plans and reads a short lineage.
+        frame = cut_lineage(
+            asof_attach(frame, spec.key, "event_timestamp", "session_id", rows, spec, f"_m_{name}")
         )
     out = frame
     features = []
