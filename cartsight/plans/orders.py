@@ -188,3 +188,19 @@ select g.*,
      and sr.review_creation_date < g.order_purchase_timestamp) as seller_avg_review_score
 from g
 """
+
+STAGE_ORDERS_SQL = """
+select order_id, customer_id, order_status,
+       try_strptime(order_purchase_timestamp, '%Y-%m-%d %H:%M:%S') as order_purchase_timestamp
+from shop_orders
+where try_strptime(order_purchase_timestamp, '%Y-%m-%d %H:%M:%S') is not null
+"""
+
+CUSTOMER_PURCHASES_SQL = f"""
+with p as ({_PURCHASED_SQL}),
+v as (select order_id, cast(sum(cast(price as decimal(20,2))) as double) as order_value
+      from order_lines group by order_id)
+select c.customer_unique_id as customer_id, p.order_purchase_timestamp as event_timestamp,
+       v.order_value, p.order_id
+from p join v on v.order_id = p.order_id join shoppers c on c.customer_id = p.customer_id
+"""

@@ -226,3 +226,36 @@ def serving_traffic_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.union(p)
     return out.toDF("panel", "window_start", "label", "value")
+
+
+# Reference SQL (DuckDB dialect) over the raw tables registered as views under
+# their own names: independent statements of what the traffic jobs return.
+
+REQUEST_OUTCOMES_SQL = """
+select request_id, started_at,
+       case when exception is null then 'ok' else 'error' end as status,
+       source,
+       case when exception is null then 'none'
+            when exception = 'FileNotFoundError' then 'not_found'
+            when exception = 'ValueError' then 'invalid'
+            when exception = 'RuntimeError' then 'store'
+            else 'other' end as error,
+       latency_seconds, probability, will_purchase
+from (select distinct * from serve_log)
+"""
+
+REQUEST_TOTALS_SQL = f"""
+select status, source, error, count(*) as requests
+from ({REQUEST_OUTCOMES_SQL}) group by status, source, error
+"""
+
+LATENCY_HISTOGRAM_SQL = """
+with o as (select distinct * from serve_log),
+b(le) as (values (0.005), (0.01), (0.025), (0.05), (0.1), (0.25), (0.5), (1.0), (2.5), (5.0), (10.0),
+                 ('Infinity'::double))
+select b.le,
+       (select count(*) from o where o.latency_seconds <= b.le) as cumulative_count,
+       (select count(*) from o) as total_count,
+       (select sum(latency_seconds) from o) as latency_sum
+from b
+"""

@@ -67,3 +67,19 @@ def test_in_flight_steps(spark):
     )
     rows = traffic.in_flight(log).orderBy("ts").collect()
     assert [r["in_flight"] for r in rows] == [1, 2, 1, 0]
+
+
+def test_traffic_matches_reference_sql(spark, data_dir):
+    import duckdb
+
+    from cartsight.plans import serving
+
+    raw = f"{data_dir}/sf0.01"
+    con = duckdb.connect()
+    con.execute(f"create view serve_log as select * from read_parquet('{raw}/serve_log.parquet')")
+    totals = {tuple(r[:3]): r[3] for r in con.sql(serving.REQUEST_TOTALS_SQL).fetchall()}
+    got = {(r["status"], r["source"], r["error"]): r["requests"] for r in serving.request_totals(spark, raw).collect()}
+    assert got == totals
+    hist = {r[0]: r[1] for r in con.sql(serving.LATENCY_HISTOGRAM_SQL).fetchall()}
+    mine = {r["le"]: r["cumulative_count"] for r in serving.latency_histogram(spark, raw).collect()}
+    assert mine == hist
