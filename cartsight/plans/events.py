@@ -176,3 +176,43 @@ def event_replay(
     return spark.read.parquet(path).join(
         messages.select("key", "position", "event_index", "sequence"), ["key", "position"]
     ).select("sequence", "key", "event_index", "value")
+
+
+# Reference SQL (DuckDB dialect) over click_messages registered as a view:
+# an independent statement of each message's verdict and first reason.
+VALIDATE_EVENTS_SQL = r"""
+with m as (
+  select msg_offset,
+         case when coalesce(json_valid(value), false) then json_type(value) = 'OBJECT' else false end as is_json,
+         value
+  from click_messages
+),
+d as (
+  select msg_offset, is_json,
+         case when is_json then json_extract_string(value, '$.session_id') end as session_id,
+         case when is_json then json_extract_string(value, '$.customer_id') end as customer_id,
+         case when is_json then json_extract_string(value, '$.product_id') end as product_id,
+         case when is_json then json_extract_string(value, '$.event_type') end as event_type,
+         case when is_json then json_extract_string(value, '$.event_ts') end as event_ts
+  from m
+),
+o as (
+  select session_id, min(msg_offset) as open_offset from d
+  where is_json and session_id is not null and customer_id is not null and product_id is not null
+  group by session_id
+),
+r as (
+  select d.msg_offset, d.session_id,
+    case
+      when not d.is_json then 'malformed'
+      when d.session_id is null or d.event_type is null or d.event_ts is null
+           or ((d.customer_id is null or d.product_id is null)
+               and not coalesce(o.open_offset < d.msg_offset, false)) then 'missing_field'
+      when not regexp_full_match(d.event_ts, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})')
+           or try_cast(d.event_ts as timestamptz) is null then 'bad_time'
+      when d.event_type not in ('page_view', 'add_to_cart', 'checkout_start', 'purchase') then 'unknown_type'
+    end as reason
+  from d left join o on o.session_id = d.session_id
+)
+select msg_offset, session_id, reason is null as valid, reason from r
+"""

@@ -125,3 +125,16 @@ def test_stream_equals_batch_across_restart(spark, data_dir):
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0
     assert batch.exceptAll(streamed).count() == 0
+
+
+def test_validation_matches_reference_sql(spark, data_dir):
+    import duckdb
+
+    from cartsight.plans import events as plans
+
+    raw = f"{data_dir}/sf0.01"
+    con = duckdb.connect()
+    con.execute(f"create view click_messages as select * from read_parquet('{raw}/click_messages.parquet')")
+    ref = {r[0]: (r[1], r[2], r[3]) for r in con.sql(plans.VALIDATE_EVENTS_SQL).fetchall()}
+    got = {r["msg_offset"]: (r["session_id"], r["valid"], r["reason"]) for r in plans.validate_events(spark, raw).collect()}
+    assert got == ref
