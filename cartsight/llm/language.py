@@ -31,10 +31,11 @@ FAMILIES = {
 }
 UNKNOWN = "und"
 #: Expected rows per language that the classifiers are fitted on.
-TRAINING_ROWS = 1000
+TRAINING_ROWS = 600
 FEATURES = 2048
 #: Bytes of text counted at a time, to bound the memory of very long texts.
 AT_ONCE = 1 << 20
+BATCH = 256
 
 #: ASCII bytes other than letters count as spaces.
 _LETTERS = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
@@ -69,13 +70,16 @@ class LanguageModel:
     pairs: dict[tuple[str, str], np.ndarray] = field(default_factory=dict)
 
     def predict(self, texts: pd.Series) -> pd.DataFrame:
-        """Language and score (0 to 1) per text."""
+        """Language and score (0 to 1) per text; a few hundred at a time, to bound memory."""
+        if len(texts) > BATCH:
+            parts = [self.predict(texts.iloc[i : i + BATCH]) for i in range(0, len(texts), BATCH)]
+            return pd.concat(parts, ignore_index=True)
         known = np.array([has_letter(t) for t in texts], bool) & bool(self.families)
         out = pd.DataFrame({"lang": UNKNOWN, "score": 0.0}, index=range(len(texts)))
         rows = np.flatnonzero(known)
         if not len(rows):
             return out
-        found = np.stack([np.append(trigrams(texts.iloc[i]), 1) for i in rows])
+        found = np.stack([np.append(trigrams(texts.iloc[i]), np.float32(1)) for i in rows])
         names = sorted(self.families)
         if self.family_weights is None:
             shares = np.ones((len(rows), 1))

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from cartsight.session import stored
 
-#: Expected labelled documents that the classifier is fitted on.
+#: Expected labelled documents that the classifier is fitted on; small enough to broadcast their ids.
 TRAINING_ROWS = 20_000
 WORD_FEATURES = 1 << 15
-STEPS = 40
+STEPS = 20
 #: The fit ends once every domain's tokens are this close to its target, as a part of all target tokens.
 CLOSE = 1e-3
 
@@ -54,7 +54,7 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str])
         return words.select("doc_id", tokens, F.array(*[F.lit(1.0 / len(domains)) for _ in domains]).alias("shares"))
     sample = labelled.where(_chance(3) < TRAINING_ROWS / known)
     counted = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_FEATURES, binary=True)
-    examples = stored(counted.transform(words.join(sample, "doc_id")).select("label", "features"), "domain-sample")
+    examples = stored(counted.transform(words.join(F.broadcast(sample), "doc_id")).select("label", "features"), "domain-sample")
     if not examples.take(1):
         return words.select("doc_id", tokens, F.array(*[F.lit(1.0 / len(domains)) for _ in domains]).alias("shares"))
     classifier = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=30, probabilityCol="p").fit(examples)
