@@ -16,6 +16,11 @@ def round_half_even(c: Column, digits: int) -> Column:
     return F.rint(c * F.lit(scale)) / F.lit(scale)
 
 
+def only_nan_to_null(c: Column) -> Column:
+    """NaN becomes NULL; infinity stays."""
+    return F.when(~F.isnan(c), c)
+
+
 def nan_to_null(c: Column) -> Column:
     """NaN and infinities become NULL; other doubles pass through."""
     d = c.cast("double")

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 # Text form of every time column in the shop's exports.
 SHOP_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
-SHOP_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+SHOP_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 # ISO-8601 with a mandatory zone: 'Z' or +hh:mm / -hh:mm, optional fraction.
-EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})$"
+EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})\z"
 
 
 def _col(c: str | Column) -> Column:

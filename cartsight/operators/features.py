@@ -296,7 +296,8 @@ def latest_per_key(view_rows: DataFrame, view: FeatureView, end: Column | None =
         _feature_map(view.features).alias("features"),
         *[F.col(c) for c in ids],
     )
-    rank = F.struct(F.col(view.ts), *[F.col(t) for t in view.tiebreakers])
+    # The values come last, so that rows equal in all else still have one order.
+    rank = F.struct(view.ts, *view.tiebreakers, *(f for f in view.features if f not in view.tiebreakers))
     latest = rows.groupBy(F.col(view.key).cast("string").alias("entity_key")).agg(
         F.max_by(value, rank).alias("_v"), F.max(rank).alias("_rank")
     )

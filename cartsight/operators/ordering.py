@@ -19,10 +19,6 @@ from pyspark.sql import functions as F
 
 from cartsight.session import checkpoint_dir
 
-# Top-k selections up to this size run as a bounded TakeOrdered; larger ones
-# use the distributed ranking below.
-TOP_K_LIMIT = 100_000
-
 
 def _cols(cols: list[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
@@ -78,13 +74,6 @@ def latest_n(
     asc = [F.col(ts_col), F.col(tiebreak_col)]
     if n is None or n <= 0:
         return global_positions(df, asc, position_col)
-    if n <= TOP_K_LIMIT:
-        newest = df.orderBy(F.col(ts_col).desc(), F.col(tiebreak_col).desc()).limit(n)
-        from pyspark.sql import Window
-
-        # At most TOP_K_LIMIT rows: one small task numbers them.
-        w = Window.orderBy(*asc)
-        return newest.withColumn(position_col, F.row_number().over(w).cast("long"))
     ranked = global_positions(df, asc, "_ln_pos")
     total = ranked.count()
     return (
@@ -126,8 +115,6 @@ def newest_rows(
     df: DataFrame, n: int, order_cols: list[str]
 ) -> DataFrame:
     """The ``n`` greatest rows by ``order_cols`` (all when there are fewer)."""
-    if n <= TOP_K_LIMIT:
-        return df.orderBy(*[F.col(c).desc() for c in order_cols]).limit(n)
     ranked = global_positions(df, order_cols, "_nr_pos")
     total = ranked.count()
     return ranked.where(F.col("_nr_pos") > F.lit(total - n)).drop("_nr_pos")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartsight.operators import events as ops
@@ -82,18 +82,26 @@ def run_consumer(
     source: str,
     output_path: str | None = None,
     max_files_per_trigger: int | None = None,
-    max_offset: int | None = None,
+    max_messages: int | None = None,
 ) -> str:
-    """Run the consumer over everything available now; returns its output folder."""
+    """Run the consumer over everything available now; returns its output folder.
+
+    With ``max_messages`` it reads file by file and stops once that many
+    messages are through. A later run on the same folder goes on where it stopped.
+    """
     output_path = output_path or scratch_path(spark, "consumer")
     query = stream.start_consumer(
         spark,
         source,
         output_path,
         os.path.join(output_path, "_checkpoint"),
-        max_files_per_trigger=max_files_per_trigger,
-        max_offset=max_offset,
+        max_files_per_trigger=max_files_per_trigger or (1 if max_messages else None),
     )
+    read: dict[int, int] = {}
+    while max_messages and not query.awaitTermination(0.2):
+        read |= {p["batchId"]: p["numInputRows"] for p in query.recentProgress}
+        if sum(read.values()) >= max_messages:
+            query.stop()  # a batch under way is done again by the next run
     query.awaitTermination()
     return output_path
 
@@ -109,9 +117,42 @@ def session_feature_consumer(spark: SparkSession, raw_dir: str) -> DataFrame:
     return stream.read_snapshot(spark, run_consumer(spark, raw_dir))
 
 
-def stream_summary(spark: SparkSession, raw_dir: str, max_offset: int | None = None) -> DataFrame:
+def session_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The messages the consumer rejected, as its quarantine table holds them."""
+    return stream.read_quarantine(spark, run_consumer(spark, raw_dir))
+
+
+def daily_click_funnel(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per day of a session's first valid message: sessions by step reached, and abandoned cart value."""
+    judged = ops.validate_events(decoded_messages(spark, raw_dir))
+    folded = ops.session_features(judged).select("msg_offset", "event_timestamp", "session_cart_value")
+    valid = judged.where(F.col("valid")).select("msg_offset", "session_id", "event_type").join(folded, "msg_offset")
+    reached = {"cart": "add_to_cart", "checkout": "checkout_start", "purchase": "purchase"}
+    sessions = valid.groupBy("session_id").agg(
+        F.to_date(F.min_by("event_timestamp", "msg_offset")).alias("day"),
+        F.max_by("session_cart_value", "msg_offset").alias("cart_value"),
+        *(F.max((F.col("event_type") == kind).cast("int")).alias(step) for step, kind in reached.items()),
+    )
+    return (
+        sessions.groupBy("day")
+        .agg(
+            F.count("*").alias("sessions"),
+            *(F.sum(step).alias(f"{step}_sessions") for step in reached),
+            F.coalesce(F.sum(F.when(F.col("purchase") == 0, F.col("cart_value"))), F.lit(0.0)).alias("lost"),
+        )
+        .select(
+            "day",
+            "sessions",
+            *(f"{step}_sessions" for step in reached),
+            (F.col("purchase_sessions") / F.col("sessions")).alias("conversion_rate"),
+            F.col("lost").alias("abandoned_cart_value"),
+        )
+    )
+
+
+def stream_summary(spark: SparkSession, raw_dir: str, max_messages: int | None = None) -> DataFrame:
     """Messages read, updates pushed, messages rejected and sessions seen by one bounded run."""
-    messages = stream.read_messages(spark, run_consumer(spark, raw_dir, max_offset=max_offset))
+    messages = stream.read_messages(spark, run_consumer(spark, raw_dir, max_messages=max_messages))
     return messages.agg(
         F.count("*").alias("messages_read"),
         F.count_if(F.col("valid")).alias("updates_pushed"),
@@ -161,12 +202,7 @@ def event_replay(
     newest = ordering.latest_n(sessions, n_sessions)
     events = ops.session_events(newest.drop("position"))
     ordered = events.join(newest.select("session_id", "position"), "session_id")
-    if n_sessions is None or n_sessions <= 0 or n_sessions > ordering.TOP_K_LIMIT:
-        sequenced = ordering.global_positions(ordered, ["position", "event_index"], "sequence")
-    else:
-        # A bounded replay: its few thousand events are numbered in one small task.
-        order = Window.orderBy("position", "event_index")
-        sequenced = ordered.withColumn("sequence", F.row_number().over(order).cast("long"))
+    sequenced = ordering.global_positions(ordered, ["position", "event_index"], "sequence")
     messages = ops.event_messages(sequenced.drop("position")).join(
         sequenced.select(F.col("session_id").alias("key"), "event_index", "sequence"),
         ["key", "event_index"],

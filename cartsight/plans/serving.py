@@ -86,6 +86,29 @@ def score_sessions(spark: SparkSession, raw_dir: str) -> DataFrame:
     )
 
 
+#: Upper bounds of the buckets of predicted probabilities.
+SCORE_BOUNDS = (0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 0.95, 0.99, 1.0)
+
+
+def served_calibration(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Observed purchase rate per bucket of served probability."""
+    rows = served_prediction_labels(spark, raw_dir).where(F.col("score").isNotNull() & ~F.isnan("score"))
+    bounds = F.array(*map(F.lit, SCORE_BOUNDS))
+    bucket = F.size(F.filter(bounds, lambda b: b < F.col("score"))) + 1
+    return (
+        rows.groupBy(bucket.alias("bucket"))
+        .agg(F.count("*").alias("predictions"), F.sum("label").alias("purchases"), F.avg("score").alias("mean_score"))
+        .select(
+            "bucket",
+            F.element_at(bounds, F.col("bucket")).alias("upper_bound"),
+            "predictions",
+            "purchases",
+            "mean_score",
+            (F.col("purchases") / F.col("predictions")).alias("purchase_rate"),
+        )
+    )
+
+
 def served_prediction_labels(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Each distinct successful served prediction with its observed purchase outcome."""
     log = raw.read_raw(spark, raw_dir, "serve_log").distinct().where(F.col("exception").isNull())

@@ -57,12 +57,11 @@ def refresh_marts(
 ) -> dict[str, str]:
     """Publish staging views and feature mart tables; returns relation -> table name.
 
-    Staging views are defined over the warehouse raw tables (loaded first if
-    absent). Mart tables are reloaded in place, so a rerun replaces them.
+    The warehouse raw tables are loaded anew from ``raw_dir`` each time, and the
+    staging views are defined over them. Mart tables are reloaded in place, so a rerun replaces them.
     """
     raw_db = _database(spark, database or RAW_DB)
-    if not spark.catalog.tableExists(f"{raw_db}.sessions"):
-        warehouse_load(spark, raw_dir, database=raw_db)
+    warehouse_load(spark, raw_dir, rebuild=True, database=raw_db)
     marts_db = _database(spark, MARTS_DB)
     src = {n: spark.table(f"{raw_db}.{n}") for n in ORDER_TABLES + ["sessions"]}
     staged = {
@@ -108,8 +107,13 @@ def timestamp_coercion(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def csv_source(spark: SparkSession, raw_dir: str, fmt: str = "parquet") -> DataFrame:
-    """Orders of the raw export, read with declared types and strict time parsing."""
-    return raw.csv_source(spark, raw_dir, fmt)["orders"]
+    """Orders of the raw export, read with declared types and strict time parsing.
+
+    Review times are checked too: one that does not parse fails the job.
+    """
+    tables = raw.csv_source(spark, raw_dir, fmt)
+    tables["reviews"].agg(F.max("review_creation_date")).collect()
+    return tables["orders"]
 
 
 def table_reload(spark: SparkSession, raw_dir: str, table: str = "order_reviews_export") -> DataFrame:

@@ -20,10 +20,10 @@ LATENESS = "15 minutes"
 
 
 def read_serve_log(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(SERVE_LOG_SCHEMA).option("pathGlobFilter", "serve_log*.parquet")
+    reader = spark.readStream.schema(SERVE_LOG_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(source)
+    return reader.parquet(f"{source}/serve_log*.parquet")
 
 
 def start_request_rates(

@@ -56,9 +56,13 @@ MESSAGE_SCHEMA = T.StructType(
         T.StructField("session_cart_value", T.DoubleType()),
         T.StructField("minutes_since_last_event", T.DoubleType()),
         T.StructField("checkout_started", T.IntegerType()),
+        T.StructField("msg_key", T.StringType()),
+        T.StructField("published_at", T.TimestampType()),
     ]
 )
 
+QUARANTINE_COLUMNS = ["msg_offset", "msg_key", "published_at", "reason"]
+
 
 def read_click_topic(
     spark: SparkSession,
@@ -69,8 +73,9 @@ def read_click_topic(
 ) -> DataFrame:
     """The click topic as a stream of (msg_offset, msg_key, value, published_at, ...).
 
-    ``fmt='parquet'`` reads message files (``click_messages*.parquet``) from a
-    folder with the declared message schema, from the earliest file on;
+    ``fmt='parquet'`` reads ``click_messages*.parquet`` in the folder, each a file
+    or a folder of part files, with the declared message schema, from the
+    earliest file on;
     ``fmt='kafka'`` reads a Kafka topic from the earliest offset (options
     carry the servers and topic).
     """
@@ -86,14 +91,12 @@ def read_click_topic(
             F.col("value").cast("string").alias("value"),
             F.col("timestamp").alias("published_at"),
         )
-    reader = spark.readStream.schema(CLICK_MESSAGES_SCHEMA).option(
-        "pathGlobFilter", "click_messages*.parquet"
-    )
+    reader = spark.readStream.schema(CLICK_MESSAGES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
-    return reader.parquet(source)
+    return reader.parquet(f"{source}/click_messages*.parquet")
 
 
 def _prepared(decoded: DataFrame) -> DataFrame:
@@ -108,6 +111,8 @@ def _prepared(decoded: DataFrame) -> DataFrame:
         "event_type",
         "event_ts",
         "price",
+        "msg_key",
+        "published_at",
         event_time_accepted("event_ts").alias("time_ok"),
         F.coalesce(F.col("event_type").isin(*EVENT_TYPES), F.lit(False)).alias("type_ok"),
         F.unix_micros(parse_event_time("event_ts")).alias("event_us"),
@@ -168,6 +173,8 @@ def _fold_session(
             "session_cart_value": None,
             "minutes_since_last_event": None,
             "checkout_started": None,
+            "msg_key": row.msg_key,
+            "published_at": row.published_at,
         }
         if reason is None:
             step = fold_step(st, row.event_type, row.price, row.event_us)
@@ -204,7 +211,9 @@ def judged_messages(stream: DataFrame) -> DataFrame:
         F.when(~F.col("is_json"), F.lit("malformed")).otherwise(F.lit("missing_field")).alias("reason"),
         *[F.lit(None).cast(f.dataType).alias(f.name) for f in MESSAGE_SCHEMA.fields[4:7]],
         "event_type",
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in MESSAGE_SCHEMA.fields[8:]],
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in MESSAGE_SCHEMA.fields[8:-2]],
+        "msg_key",
+        "published_at",
     )
     return folded.unionByName(unkeyed)
 
@@ -239,18 +248,15 @@ def start_consumer(
     fmt: str = "parquet",
     options: dict[str, str] | None = None,
     max_files_per_trigger: int | None = None,
-    max_offset: int | None = None,
     available_now: bool = True,
 ):
     """Start the consumer: messages (features and quarantine) and snapshot updates.
 
-    Writes ``messages`` (every judged message) and ``snapshot`` (per-batch
-    latest row per touched session) under ``output_path``. With
-    ``max_offset`` only messages up to that offset are consumed.
+    Writes ``messages`` (every judged message), ``quarantine`` (the rejected
+    ones with their reason) and ``snapshot`` (per-batch latest row per touched
+    session) under ``output_path``.
     """
     stream = read_click_topic(spark, source, fmt, options, max_files_per_trigger)
-    if max_offset is not None:
-        stream = stream.where(F.col("msg_offset") <= F.lit(max_offset))
     judged = judged_messages(stream)
     messages_path = os.path.join(output_path, "messages")
     snapshot_path = os.path.join(output_path, "snapshot")
@@ -258,6 +264,8 @@ def start_consumer(
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         tables.write_batch(batch, messages_path, batch_id)
+        rejected = batch.where(~F.col("valid")).select(*QUARANTINE_COLUMNS)
+        tables.write_batch(rejected, os.path.join(output_path, "quarantine"), batch_id)
         tables.write_batch(snapshot_updates(batch), snapshot_path, batch_id)
         batch.unpersist()
 
@@ -270,6 +278,12 @@ def read_messages(spark: SparkSession, output_path: str) -> DataFrame:
     return tables.read_batches(spark, os.path.join(output_path, "messages"), MESSAGE_SCHEMA)
 
 
+def read_quarantine(spark: SparkSession, output_path: str) -> DataFrame:
+    """Rejected messages with their key, publish time and reason."""
+    schema = T.StructType([MESSAGE_SCHEMA[name] for name in QUARANTINE_COLUMNS])
+    return tables.read_batches(spark, os.path.join(output_path, "quarantine"), schema)
+
+
 def read_snapshot(spark: SparkSession, output_path: str) -> DataFrame:
     """The online session snapshot: per session, the update with the highest offset."""
     schema = T.StructType(
