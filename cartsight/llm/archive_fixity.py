@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cartsight.session import stored
 
 #: Bytes of web pages per archive, about.
-ARCHIVE_BYTES = 1 << 30
+ARCHIVE_BYTES = 1 << 26
 #: A lowest range covers 2 ** LOWEST bytes, and each level above 2 ** FAN times as many.
 LOWEST, FAN = 16, 4
 
