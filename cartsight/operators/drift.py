@@ -4,15 +4,13 @@ Per feature, missing and infinite values are dropped. With at most 20
 distinct reference values every distinct value of either side is a bin;
 otherwise ``ceil(log2(n_reference) + 1)`` equal-width bins (Sturges) span the
 pooled range, the last bin closed. Shares of zero become 1e-4, and
-``psi = sum((c - r) * ln(c / r))``. The data are reduced to bin counts by
-Spark; only those counts (a few per feature) reach the driver.
+``psi = sum((c - r) * ln(c / r))``. Binning and the index itself are Spark
+aggregations: what is left is one row per feature.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartsight.functions.numeric import nan_to_null
@@ -24,25 +22,21 @@ MAX_CATEGORIES = 20
 EMPTY_SHARE = 1e-4
 
 
-def _long_values(df: DataFrame, features: list[str], side: str) -> DataFrame:
-    pairs = F.array(
-        *[F.struct(F.lit(f).alias("feature"), nan_to_null(F.col(f)).alias("value")) for f in features]
-    )
+def _value_counts(df: DataFrame, features: list[str], by: list[str]) -> DataFrame:
+    """How often each feature has each value; a missing value is NULL."""
+    pairs = F.array(*[F.struct(F.lit(f).alias("feature"), nan_to_null(F.col(f)).alias("value")) for f in features])
     return (
-        df.select(F.explode(pairs).alias("_p"))
-        .select("_p.feature", "_p.value")
-        .where(F.col("value").isNotNull())
-        .withColumn("side", F.lit(side))
+        df.select(*by, F.explode(pairs).alias("_p"))
+        .groupBy(*by, "_p.feature", "_p.value")
+        .agg(F.count("*").alias("n"))
     )
 
 
-def psi(ref_shares: list[float], cur_shares: list[float]) -> float:
-    total = 0.0
-    for r, c in zip(ref_shares, cur_shares):
-        r = r if r > 0 else EMPTY_SHARE
-        c = c if c > 0 else EMPTY_SHARE
-        total += (c - r) * math.log(c / r)
-    return total
+def _bin(value: Column) -> Column:
+    """The bin of a value: itself for few categories, else its equal-width interval."""
+    width = (F.col("hi") - F.col("lo")) / F.col("n_bins")
+    interval = F.least(F.floor((value - F.col("lo")) / width), F.col("n_bins") - 1)
+    return F.when(F.col("categories") <= MAX_CATEGORIES, value).when(width > 0, interval.cast("double")).otherwise(0.0)
 
 
 def column_drift(
@@ -50,68 +44,65 @@ def column_drift(
     current: DataFrame,
     features: list[str] | None = None,
     threshold: float = DRIFT_THRESHOLD,
+    by: list[str] | None = None,
 ) -> DataFrame:
-    """PSI per feature with its drift flag and non-missing counts on each side."""
-    spark: SparkSession = reference.sparkSession
+    """PSI per feature with its drift flag and non-missing counts on each side.
+
+    With ``by``, columns of ``current`` that split it into groups such as days,
+    each group is compared with the whole reference on its own.
+    """
     features = features or FEATURE_COLUMNS
+    by = by or []
     missing = [f for f in features if f not in reference.columns or f not in current.columns]
     if missing:
         raise ValueError(f"drift input lacks columns: {', '.join(missing)}")
-    values = _long_values(reference, features, "ref").unionByName(
-        _long_values(current, features, "cur")
+    ref, cur = _value_counts(reference, features, []), _value_counts(current, features, by)
+    present = F.when(F.col("value").isNotNull(), F.col("n"))
+    ref_stats = ref.groupBy("feature").agg(
+        F.sum(present).alias("n_ref"),
+        F.count("value").alias("categories"),
+        F.min("value").alias("ref_lo"),
+        F.max("value").alias("ref_hi"),
+    )
+    cur_stats = cur.groupBy(*by, "feature").agg(
+        F.sum(present).alias("n_cur"), F.min("value").alias("cur_lo"), F.max("value").alias("cur_hi")
     )
-    stats = {
-        r["feature"]: r
-        for r in values.groupBy("feature").agg(
-            F.count_if(F.col("side") == "ref").alias("n_ref"),
-            F.count_if(F.col("side") == "cur").alias("n_cur"),
-            F.count_distinct(F.when(F.col("side") == "ref", F.col("value"))).alias("d_ref"),
-            F.min("value").alias("lo"),
-            F.max("value").alias("hi"),
-        ).collect()
-    }
-    # Bin of each value: the value itself for few categories, else an equal-width index.
-    bin_expr = F.lit(None).cast("double")
-    for f in features:
-        s = stats.get(f)
-        if s is None or s["n_ref"] == 0 or s["n_cur"] == 0:
-            continue
-        if s["d_ref"] <= MAX_CATEGORIES:
-            expr = F.col("value")
-        else:
-            k = math.ceil(math.log2(s["n_ref"]) + 1)
-            width = (s["hi"] - s["lo"]) / k
-            if width <= 0:
-                expr = F.lit(0.0)
-            else:
-                idx = F.floor((F.col("value") - F.lit(s["lo"])) / F.lit(width))
-                expr = F.least(idx, F.lit(k - 1)).cast("double")
-        bin_expr = F.when(F.col("feature") == f, expr).otherwise(bin_expr)
-    counts = (
-        values.withColumn("bin", bin_expr)
-        .where(F.col("bin").isNotNull())
-        .groupBy("feature", "bin", "side")
-        .count()
-        .collect()
+    named = reference.sparkSession.createDataFrame([(f,) for f in features], "feature string")
+    sides = named.join(cur_stats, "feature", "inner" if by else "left").join(ref_stats, "feature", "left")
+    sides = sides.select(
+        *by,
+        "feature",
+        "categories",
+        F.coalesce("n_ref", F.lit(0)).alias("n_reference"),
+        F.coalesce("n_cur", F.lit(0)).alias("n_current"),
+        F.least("ref_lo", "cur_lo").alias("lo"),
+        F.greatest("ref_hi", "cur_hi").alias("hi"),
+        # ceil(log2(n)) is the number of binary digits of n - 1.
+        (F.length(F.bin(F.col("n_ref") - 1)) + 1).alias("n_bins"),
     )
-    per = {}
-    for r in counts:
-        per.setdefault(r["feature"], {}).setdefault(r["bin"], {})[r["side"]] = r["count"]
-    rows = []
-    for f in features:
-        s = stats.get(f)
-        n_ref = int(s["n_ref"]) if s else 0
-        n_cur = int(s["n_cur"]) if s else 0
-        if n_ref == 0 or n_cur == 0:
-            rows.append((f, None, False, n_ref, n_cur))
-            continue
-        bins = sorted(per.get(f, {}))
-        ref = [per[f][b].get("ref", 0) / n_ref for b in bins]
-        cur = [per[f][b].get("cur", 0) / n_cur for b in bins]
-        score = psi(ref, cur)
-        rows.append((f, float(score), bool(score >= threshold), n_ref, n_cur))
-    return spark.createDataFrame(
-        rows, "feature string, psi double, drifted boolean, n_reference long, n_current long"
+    # One row per feature and group, so it is small enough to send to every task.
+    small = F.broadcast(sides.where("n_reference > 0 and n_current > 0"))
+    nothing = F.lit(0).cast("long")
+    ref_bins = ref.where("value is not null").join(small, "feature").select(
+        *by, "feature", _bin(F.col("value")).alias("bin"), F.col("n").alias("r"), nothing.alias("c")
+    )
+    cur_bins = cur.where("value is not null").join(small, [*by, "feature"]).select(
+        *by, "feature", _bin(F.col("value")).alias("bin"), nothing.alias("r"), F.col("n").alias("c")
+    )
+    bins = ref_bins.unionByName(cur_bins).groupBy(*by, "feature", "bin").agg(F.sum("r").alias("r"), F.sum("c").alias("c"))
+
+    def share(count: str, total: str) -> Column:
+        return F.when(F.col(count) > 0, F.col(count) / F.col(total)).otherwise(EMPTY_SHARE)
+
+    r, c = share("r", "n_reference"), share("c", "n_current")
+    scores = bins.join(small, [*by, "feature"]).groupBy(*by, "feature").agg(F.sum((c - r) * F.log(c / r)).alias("psi"))
+    return sides.join(scores, [*by, "feature"], "left").select(
+        *by,
+        "feature",
+        "psi",
+        F.coalesce(F.col("psi") >= threshold, F.lit(False)).alias("drifted"),
+        "n_reference",
+        "n_current",
     )
 
 

@@ -99,7 +99,7 @@ def seller_reviews(staged_reviews: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def _person_orders(purchased: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
+def person_orders(purchased: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
     """Purchased orders with lines; customer_id becomes the person id when known."""
     rollup = order_rollup(items)
     people = customers.select(
@@ -132,19 +132,19 @@ def add_user_history(
         bucket=time_bucket(ts_col),
         sums={
             "_n_before": F.lit(1).cast("long"),
-            "_v_before": F.col(value_col).cast("double"),
+            "_v_before": F.col(value_col).cast(_MONEY),
         },
         include_current=False,
     )
     return out.withColumn("user_total_orders", F.col("_n_before").cast("long")).withColumn(
         "user_avg_order_value",
-        F.when(F.col("_n_before") > 0, F.col("_v_before") / F.col("_n_before")),
+        F.when(F.col("_n_before") > 0, F.col("_v_before").cast("double") / F.col("_n_before")),
     ).drop("_n_before", "_v_before")
 
 
 def user_history(purchased: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
     """Earlier purchased orders of each buyer: how many, and their mean value."""
-    return add_user_history(_person_orders(purchased, items, customers)).select(
+    return add_user_history(person_orders(purchased, items, customers)).select(
         "order_id",
         "customer_id",
         "order_purchase_timestamp",
@@ -237,7 +237,7 @@ def order_grain(
     count and mean value, and the first-line seller's mean review score from
     reviews created strictly before the purchase.
     """
-    grain = add_user_history(_person_orders(purchased, items, customers))
+    grain = add_user_history(person_orders(purchased, items, customers))
     grain = seller_score_asof(grain, credited)
     return grain.select(
         "order_id",

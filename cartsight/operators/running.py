@@ -54,15 +54,15 @@ def running_aggregates(
     ordered = [F.col(c) if isinstance(c, str) else c for c in order_cols]
     original = df.columns
     group = keys + ["_rb"]
-    # One hash exchange on (key, bucket); the totals branch and the row branch
-    # both read it, so the input is shuffled (and computed) once.
+    # The totals are taken from the input itself, so that only partial sums are
+    # shuffled for them; the rows move once, for the join and the inner window.
     work = df.select(
         "*",
         bucket.alias("_rb"),
         F.struct(*ordered).alias("_ro"),
         *[expr.alias(f"_rs_{n}") for n, expr in sums.items()],
         *[expr.alias(f"_rl_{n}") for n, expr in lasts.items()],
-    ).repartition(*group)
+    )
 
     aggs = [F.sum(f"_rs_{n}").alias(f"_ts_{n}") for n in sums]
     aggs += [
@@ -99,3 +99,44 @@ def running_aggregates(
         for n in lasts
     ]
     return joined.select(*[F.col(c) for c in original if c not in sums and c not in lasts], *outputs)
+
+
+def totals_before(
+    rows: DataFrame,
+    key: str,
+    ts: str,
+    facts: DataFrame,
+    fact_key: str,
+    fact_ts: str,
+    sums: dict[str, Column],
+) -> DataFrame:
+    """Add to each row the sums over the facts of its key dated strictly before its time.
+
+    ``sums`` maps new column names to expressions over ``facts``; a sum over no
+    fact is 0. Rows with a NULL key or time have no facts.
+    """
+    payload = F.struct(*[F.col(c) for c in rows.columns])
+    payload_type = rows.select(payload.alias("p")).schema["p"].dataType
+    values = facts.where(F.col(fact_key).isNotNull() & F.col(fact_ts).isNotNull()).select(
+        F.lit(None).cast(payload_type).alias("_row"),
+        F.col(fact_key).alias("_key"),
+        F.col(fact_ts).alias("_ts"),
+        F.lit(1).alias("_side"),
+        *[expr.alias(f"_v_{name}") for name, expr in sums.items()],
+    )
+    asked = rows.select(
+        payload.alias("_row"),
+        F.col(key).alias("_key"),
+        F.col(ts).alias("_ts"),
+        F.lit(0).alias("_side"),
+        *[F.lit(None).cast(values.schema[f"_v_{name}"].dataType).alias(f"_v_{name}") for name in sums],
+    )
+    # Rows sort before facts of the same instant, so those do not count.
+    scanned = running_aggregates(
+        asked.unionByName(values),
+        keys=["_key"],
+        order_cols=["_ts", "_side"],
+        bucket=time_bucket("_ts"),
+        sums={name: F.col(f"_v_{name}") for name in sums},
+    )
+    return scanned.where(F.col("_side") == 0).select("_row.*", *sums)

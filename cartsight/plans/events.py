@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from cartsight.operators import events as ops
 from cartsight.operators import ordering
+from cartsight.operators.click_sessions import click_sessions, session_outcomes
+from cartsight.plans.orders import OrderInputs
 from cartsight.plans.sessions import build_sessions
-from cartsight.session import scratch_path
-from cartsight.sources import raw
+from cartsight.session import scratch_path, stored
+from cartsight.sources import raw, tables
 from cartsight.streaming import sessions as stream
 
 
@@ -65,8 +67,6 @@ def quarantine(spark: SparkSession, raw_dir: str, path: str | None = None, stric
             raise ValueError(
                 f"message {first[0]['msg_offset']} rejected: {first[0]['reason']}"
             )
-    from cartsight.sources import tables
-
     path = path or scratch_path(spark, "quarantine")
     tables.write_table(rejected, path)
     return tables.read_table(spark, path)
@@ -252,3 +252,19 @@ r as (
 )
 select msg_offset, session_id, reason is null as valid, reason from r
 """
+
+
+def click_session_table(spark: SparkSession, raw_dir: str, path: str | None = None) -> DataFrame:
+    """Labelled training table from real click sessions, one row per session and funnel stage.
+
+    Written as a new version of the Parquet table at ``path``.
+    """
+    validated = stored(ops.validate_events(decoded_messages(spark, raw_dir)), "validated-clicks")
+    inp = OrderInputs(spark, raw_dir)
+    table = click_sessions(
+        stored(ops.session_features(validated), "click-features"),
+        stored(session_outcomes(validated), "session-outcomes"),
+        inp.person_orders(),
+        inp.credited,
+    )
+    return spark.read.parquet(tables.write_table(table, path or scratch_path(spark, "click-sessions")))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +12,7 @@ from cartsight.operators import ordering
 from cartsight.operators import scoring
 from cartsight.plans.sessions import build_sessions
 from cartsight.schemas import FEATURE_COLUMNS
-from cartsight.session import scratch_path
+from cartsight.session import scratch_path, stored
 from cartsight.sources import raw, tables
 
 BASELINE_ROWS = 20_000
@@ -83,6 +81,20 @@ def column_drift(spark: SparkSession, raw_dir: str) -> DataFrame:
     return ops.column_drift(reference, current)
 
 
+def drift_by_day(spark: SparkSession, raw_dir: str, baseline_days: int = 7) -> DataFrame:
+    """PSI of each feature of served feature maps, per day, against the first days as baseline."""
+    reqs = raw.read_raw(spark, raw_dir, "score_requests")
+    served = stored(
+        scoring.feature_vector(reqs)
+        .join(reqs.select("request_id", F.to_date("received_at").alias("day")), "request_id")
+        .select("day", *FEATURE_COLUMNS),
+        "served-features",
+    )
+    first = served.agg(F.min("day")).first()[0]
+    later = F.col("day") >= F.date_add(F.lit(first).cast("date"), baseline_days)
+    return ops.column_drift(served.where(~later), served.where(later), by=["day"])
+
+
 def drift_summary(spark: SparkSession, raw_dir: str, share: float = ops.SHARE_THRESHOLD) -> DataFrame:
     """Dataset-level drift verdict over the nine features."""
     return ops.drift_summary(column_drift(spark, raw_dir), share_threshold=share)
@@ -98,14 +110,22 @@ def drift_monitor(
     share: float = ops.SHARE_THRESHOLD,
     fail_on_drift: bool = False,
     report_path: str | None = None,
+    warehouse_source: bool = False,
 ) -> DataFrame:
     """Drift job on session features, choosing reference and current by precedence.
 
     An explicit current table with the saved baseline ('parquet_pair'); else a
     time split when asked or when there is no baseline ('parquet_time_split');
     else the saved baseline against all sessions ('parquet_vs_reference').
-    The report is written before any failure on drift.
+    The sessions are those of the session table, or with ``warehouse_source``
+    those of the training frame joined from the feature views. The report is
+    written before any failure on drift.
     """
+    from cartsight.plans.features import dedupe_keep_last
+
+    def sessions() -> DataFrame:
+        return dedupe_keep_last(spark, raw_dir) if warehouse_source else build_sessions(spark, raw_dir)
+
     have_baseline = baseline is not None and tables.table_exists(spark, baseline)
     if current_table is not None:
         if not have_baseline:
@@ -114,31 +134,25 @@ def drift_monitor(
         current = numeric_frame(spark.read.parquet(current_table))
         source = "parquet_pair"
     elif time_split or not have_baseline:
-        split = ordering.time_split(build_sessions(spark, raw_dir), current_fraction)
+        split = ordering.time_split(sessions(), current_fraction)
         reference = numeric_frame(split.where(F.col("split") == "train"))
         current = numeric_frame(split.where(F.col("split") == "test"))
         source = "parquet_time_split"
     else:
         reference = tables.read_table(spark, baseline)
-        current = numeric_frame(build_sessions(spark, raw_dir))
+        current = numeric_frame(sessions())
         source = "parquet_vs_reference"
-    scores = ops.column_drift(reference, current)
-    summary = ops.drift_summary(scores, share_threshold=share)
-    n_ref, n_cur = reference.count(), current.count()
-    result = summary.select(
-        "dataset_drift",
-        "drifted_share",
-        "drifted_columns",
-        F.lit(n_ref).cast("long").alias("n_reference"),
-        F.lit(n_cur).cast("long").alias("n_current"),
+    report = ops.drift_summary(ops.column_drift(reference, current), share_threshold=share).select(
+        "*",
+        F.lit(reference.count()).cast("long").alias("n_reference"),
+        F.lit(current.count()).cast("long").alias("n_current"),
         F.lit(source).alias("source"),
     )
     report_path = report_path or scratch_path(spark, "drift-report")
-    tables.write_table(summary.join(result.drop("dataset_drift", "drifted_share", "drifted_columns")), report_path)
-    written = tables.read_table(spark, report_path)
+    written = spark.read.parquet(tables.write_table(report, report_path))
     if fail_on_drift and written.first()["dataset_drift"]:
         raise RuntimeError("dataset drift detected; report written to " + report_path)
-    return result
+    return written.select("dataset_drift", "drifted_share", "drifted_columns", "n_reference", "n_current", "source")
 
 
 def report_sink(spark: SparkSession, raw_dir: str, base: str | None = None) -> DataFrame:
@@ -173,5 +187,33 @@ def report_sink(spark: SparkSession, raw_dir: str, base: str | None = None) -> D
     return spark.createDataFrame(rows, "report string, format string, run_id string, n_records long")
 
 
-def drift_report_path(base: str) -> str:
-    return os.path.join(base, "drift")
+def online_feature_skew(spark: SparkSession, raw_dir: str, tolerance: float = 1e-6) -> DataFrame:
+    """How far the buyer and seller features served online are from the full history at request time."""
+    from cartsight.operators.click_sessions import buyer_history, seller_history
+    from cartsight.plans.orders import OrderInputs
+    from cartsight.plans.serving import online_features
+
+    features = ["user_total_orders", "user_avg_order_value", "seller_avg_review_score"]
+    inp = OrderInputs(spark, raw_dir)
+    served = online_features(spark, raw_dir).select(
+        "request_id", "customer_id", "seller_id", *[F.col(f).alias(f"online_{f}") for f in features]
+    )
+    requests = raw.read_raw(spark, raw_dir, "score_requests").select("request_id", "received_at")
+    rows = buyer_history(served.join(requests, "request_id"), inp.person_orders(), "received_at")
+    rows = seller_history(rows, inp.credited, "received_at")
+    pairs = F.array(*[
+        F.struct(
+            F.lit(f).alias("feature"), F.col(f"online_{f}").alias("online"), F.col(f).cast("double").alias("history")
+        )
+        for f in features
+    ])
+    difference = F.col("online") - F.col("history")
+    one_missing = F.col("online").isNull() != F.col("history").isNull()
+    return rows.select(F.inline(pairs)).groupBy("feature").agg(
+        F.count("*").alias("n_requests"),
+        F.count_if(F.col("online").isNull()).alias("n_online_missing"),
+        F.count_if(F.col("history").isNull()).alias("n_history_missing"),
+        F.count_if(one_missing | (F.abs(difference) > tolerance)).alias("n_different"),
+        F.avg("history").alias("mean_history"),
+        F.avg(difference).alias("mean_difference"),
+    )

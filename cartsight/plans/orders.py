@@ -35,6 +35,9 @@ class OrderInputs:
     def order_grain(self) -> DataFrame:
         return ops.order_grain(self.purchased, self.items, self.customers, self.credited)
 
+    def person_orders(self) -> DataFrame:
+        return ops.person_orders(self.purchased, self.items, self.customers)
+
     def customer_purchases(self) -> DataFrame:
         return ops.customer_purchases(self.purchased, self.items, self.customers)
 

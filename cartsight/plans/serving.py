@@ -9,7 +9,8 @@ from cartsight.operators import evaluation
 from cartsight.operators import events as event_ops
 from cartsight.operators import scoring as ops
 from cartsight.operators import traffic
-from cartsight.sources import raw
+from cartsight.session import scratch_path, stored
+from cartsight.sources import raw, tables
 
 
 def _requests(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -23,6 +24,15 @@ def live_session_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
     return feats.join(decoded.select("msg_offset", "published_at"), "msg_offset")
 
 
+def requests_with_known_ids(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Requests with the ids of their session, where it was known by then.
+
+    A session keeps the ids of its first message, so no newer snapshot needs to be looked up.
+    """
+    decoded = event_ops.decode_events(raw.read_raw(spark, raw_dir, "click_messages"))
+    return ops.session_ids_asof(_requests(spark, raw_dir), event_ops.validate_events(decoded))
+
+
 def requests_with_snapshot(spark: SparkSession, raw_dir: str) -> DataFrame:
     return ops.session_snapshot_asof(_requests(spark, raw_dir), live_session_rows(spark, raw_dir))
 
@@ -34,7 +44,7 @@ def feature_vector(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def resolve_entities(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Request ids completed from the live session snapshot, with unresolved names."""
-    return ops.resolve_entities(requests_with_snapshot(spark, raw_dir)).select(
+    return ops.resolve_entities(requests_with_known_ids(spark, raw_dir)).select(
         "request_id", "session_id", "customer_id", "product_id", "seller_id", "unresolved"
     )
 
@@ -48,11 +58,11 @@ def online_features(spark: SparkSession, raw_dir: str) -> DataFrame:
     return ops.online_features(ok, feature_views(spark, raw_dir))
 
 
-def _scorer(spark: SparkSession, raw_dir: str):
+def _scorer(spark: SparkSession, raw_dir: str, serving_dir: str | None = None):
     from cartsight.plans.training import serving_model
     from cartsight.operators.model import probability_of
 
-    model = serving_model(spark, raw_dir)
+    model = serving_model(spark, raw_dir, serving_dir)
     return lambda df: probability_of(model, df, "probability")
 
 
@@ -77,13 +87,26 @@ def score_override(spark: SparkSession, raw_dir: str) -> DataFrame:
     )
 
 
-def score_sessions(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Every request scored: override or online lookups, with a per-row error."""
+def score_sessions(
+    spark: SparkSession, raw_dir: str, serving_dir: str | None = None, log_path: str | None = None
+) -> DataFrame:
+    """Every request scored: override or online lookups, with a per-row error.
+
+    Uses the model in service in ``serving_dir``; while none is released, every row has the error
+    'not_found'. Without a folder it uses the model of this folder's sessions. All rows, failed ones
+    included, are added to the prediction log at ``log_path``, a new version for each run.
+    """
     from cartsight.plans.features import feature_views
 
-    return ops.score_requests(
-        requests_with_snapshot(spark, raw_dir), feature_views(spark, raw_dir), _scorer(spark, raw_dir)
+    try:
+        scorer = _scorer(spark, raw_dir, serving_dir)
+    except FileNotFoundError:
+        scorer = None
+    scored = ops.score_requests(requests_with_snapshot(spark, raw_dir), feature_views(spark, raw_dir), scorer)
+    written = tables.write_table(
+        scored.withColumn("scored_at", F.current_timestamp()), log_path or scratch_path(spark, "prediction-log")
     )
+    return spark.read.parquet(written).drop("scored_at")
 
 
 #: Upper bounds of the buckets of predicted probabilities.
@@ -210,7 +233,7 @@ def serving_traffic_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     error ratio, latency and score histograms, quantiles, class rates and
     concurrency, all from one read of the log.
     """
-    outcomes = _outcomes(spark, raw_dir).persist()
+    outcomes = stored(_outcomes(spark, raw_dir), "request-outcomes")
     parts = [
         traffic.request_totals(outcomes).select(
             F.lit("request_totals").alias("panel"),

@@ -1,8 +1,9 @@
 """Training jobs: split, weights, fit, evaluation, importance, bundle, gate and reports.
 
-The model of one raw folder is fitted once per application and kept as a
-saved bundle in the checkpoint folder, so the jobs that score with it share
-one fit.
+The model of one raw folder is fitted once per application and saved as a
+bundle in the checkpoint folder, so the jobs that score with it share one fit.
+A serving folder names the bundle in service: promotion adds a record to it,
+and scoring loads the bundle that the newest record names.
 """
 
 from __future__ import annotations
@@ -22,11 +23,13 @@ from cartsight.operators import model as ops
 from cartsight.operators import ordering
 from cartsight.plans.sessions import build_sessions
 from cartsight.schemas import FEATURE_COLUMNS, LABEL_COLUMN
-from cartsight.session import cut_lineage, scratch_path
+from cartsight.session import cut_lineage, scratch_path, stored
+from cartsight.sources import tables
 
 log = logging.getLogger(__name__)
 
-_fits: dict[tuple, tuple[PipelineModel, str]] = {}
+_fits: dict[tuple, tuple[PipelineModel, DataFrame]] = {}
+_bundles: dict[tuple, str] = {}
 _lock = threading.Lock()
 
 
@@ -47,8 +50,33 @@ def fitted(spark: SparkSession, raw_dir: str, seed: int = ops.SEED) -> tuple[Pip
         return _fits[key]
 
 
-def serving_model(spark: SparkSession, raw_dir: str) -> PipelineModel:
-    return fitted(spark, raw_dir)[0]
+def own_bundle(spark: SparkSession, raw_dir: str) -> str:
+    """Path of the saved bundle of this folder's model (saved once per application)."""
+    key = (spark.sparkContext.applicationId, raw_dir)
+    if key not in _bundles:
+        model, sessions = fitted(spark, raw_dir)
+        path = scratch_path(spark, "model-bundle")
+        ops.save_bundle(model, path, bundle_metrics(evaluate(model, sessions)))
+        _bundles[key] = path
+    return _bundles[key]
+
+
+def serving_model(spark: SparkSession, raw_dir: str, serving_dir: str | None = None) -> PipelineModel:
+    """The model in service in ``serving_dir``; without a folder, the model of this folder's sessions.
+
+    A serving folder in which no model was ever released is a not-found error.
+    """
+    if serving_dir is None:
+        path = own_bundle(spark, raw_dir)
+    else:
+        record = tables.read_json_record(spark, serving_dir)
+        if record is None:
+            raise FileNotFoundError(f"no model was released in {serving_dir}")
+        path = record["bundle"]
+    model, meta = ops.load_bundle(path)
+    if meta["features"] != FEATURE_COLUMNS:
+        raise ValueError("the bundle's feature order differs from the one features are served in")
+    return model
 
 
 def class_weights(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -64,22 +92,24 @@ def train_classifier(spark: SparkSession, raw_dir: str) -> DataFrame:
     return ops.probability_of(model, test, "probability").select("session_id", "probability")
 
 
-def evaluation_rows(model: PipelineModel, sessions: DataFrame) -> list[tuple]:
-    scored = ops.probability_of(model, sessions, "score").select(
-        "split", "score", F.col(LABEL_COLUMN).alias("label")
+def evaluate(model: PipelineModel, sessions: DataFrame) -> DataFrame:
+    """The eight metrics of both splits; every session is scored once."""
+    scored = stored(
+        ops.probability_of(model, sessions, "score").select("split", "score", F.col(LABEL_COLUMN).alias("label")),
+        "scored-sessions",
     )
-    sizes = {r["split"]: r["count"] for r in sessions.groupBy("split").count().collect()}
-    rows = []
-    for split in ("train", "test"):
-        m = evaluation.all_metrics(scored.where(F.col("split") == split))
-        rows.append(
-            (
-                split, sizes.get(split, 0), m["roc_auc"], m["pr_auc"], m["log_loss"], m["brier"],
-                m["precision"], m["recall"], m["positive_rate"], m["base_rate"],
-                sizes.get("train", 0), sizes.get("test", 0), len(FEATURE_COLUMNS),
-            )
-        )
-    return rows
+    measured = {r["split"]: r.asDict() for r in evaluation.all_metrics(scored, "split").collect()}
+    sizes = {split: measured.get(split, {}).get("n", 0) for split in ("train", "test")}
+    rows = [
+        (split, n, *[measured.get(split, {}).get(m) for m in evaluation.METRICS], *sizes.values(), len(FEATURE_COLUMNS))
+        for split, n in sizes.items()
+    ]
+    return sessions.sparkSession.createDataFrame(rows, EVALUATION_SCHEMA)
+
+
+def bundle_metrics(report: DataFrame) -> dict[str, dict]:
+    """The metrics as stored with a model: one record per split."""
+    return {r["split"]: {m: r[m] for m in ["n_rows", *evaluation.METRICS]} for r in report.collect()}
 
 
 EVALUATION_SCHEMA = (
@@ -92,7 +122,7 @@ EVALUATION_SCHEMA = (
 def evaluation_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The eight metrics on train and test with split sizes."""
     model, sessions = fitted(spark, raw_dir)
-    return spark.createDataFrame(evaluation_rows(model, sessions), EVALUATION_SCHEMA)
+    return evaluate(model, sessions)
 
 
 def permutation_importance(spark: SparkSession, raw_dir: str, enabled: bool = True) -> DataFrame:
@@ -101,15 +131,10 @@ def permutation_importance(spark: SparkSession, raw_dir: str, enabled: bool = Tr
     return ops.permutation_importance(model, sessions.where(F.col("split") == "test"), enabled=enabled)
 
 
-def model_bundle(spark: SparkSession, raw_dir: str, path: str | None = None) -> DataFrame:
+def model_bundle(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Save the model with its metadata, load it back and score the test split with both."""
     model, sessions = fitted(spark, raw_dir)
-    path = path or scratch_path(spark, "model-bundle")
-    metrics = {r[0]: dict(zip(["n_rows", "roc_auc"], r[1:3])) for r in evaluation_rows(model, sessions)}
-    ops.save_bundle(model, path, metrics)
-    loaded, meta = ops.load_bundle(path)
-    if meta["features"] != FEATURE_COLUMNS:
-        raise ValueError("loaded feature order differs from the saved one")
+    loaded = serving_model(spark, raw_dir)
     test = sessions.where(F.col("split") == "test")
     a = ops.probability_of(model, test, "probability_saved").select("session_id", "probability_saved")
     b = ops.probability_of(loaded, test, "probability_loaded").select("session_id", "probability_loaded")
@@ -134,6 +159,17 @@ def gate(report: DataFrame, threshold: float = ops.PROMOTION_AUC) -> DataFrame:
     )
 
 
+def release(spark: SparkSession, bundle: str, report: DataFrame, serving_dir: str) -> bool:
+    """Put a bundle in service if its metrics pass the gate; else the previous one stays."""
+    try:
+        gate(report)
+    except RuntimeError as failure:
+        log.warning("model not released: %s", failure)
+        return False
+    tables.write_json_record(spark, {"bundle": bundle}, serving_dir)
+    return True
+
+
 def run_training(
     spark: SparkSession,
     raw_dir: str,
@@ -144,10 +180,10 @@ def run_training(
     importance: bool = True,
     warehouse_source: bool = False,
     max_trees: int = ops.MAX_TREES,
-) -> tuple[PipelineModel, DataFrame, str]:
+) -> tuple[str, DataFrame]:
     """Training job; writes bundle, params, metrics, importance and drift baseline.
 
-    Returns the model, its evaluation rows and the run id.
+    Returns the path of the bundle and the model's evaluation rows.
     """
     from cartsight.plans import features as feature_plans
     from cartsight.plans.monitoring import save_reference_sample
@@ -163,11 +199,11 @@ def run_training(
         frame = build_sessions(spark, raw_dir, rebuild=rebuild)
     sessions = cut_lineage(ordering.time_split(frame, test_fraction))
     model = ops.train_classifier(sessions.where(F.col("split") == "train"), seed, max_trees)
-    rows = evaluation_rows(model, sessions)
-    report = spark.createDataFrame(rows, EVALUATION_SCHEMA)
+    report = evaluate(model, sessions)
     imp = ops.permutation_importance(model, sessions.where(F.col("split") == "test"), seed=seed, enabled=importance)
     run_id = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    ops.save_bundle(model, os.path.join(output_dir, "runs", run_id, "bundle"), {r[0]: r[2] for r in rows})
+    bundle = os.path.join(output_dir, "runs", run_id, "bundle")
+    ops.save_bundle(model, bundle, bundle_metrics(report))
     params = {"seed": seed, "test_fraction": test_fraction, "importance": importance,
               "warehouse_source": warehouse_source, "max_trees": max_trees}
     try:
@@ -178,12 +214,12 @@ def run_training(
     except Exception as exc:  # tracking output must not fail the training run
         log.warning("could not write training reports: %s", exc)
     save_reference_sample(frame, os.path.join(output_dir, "drift_reference"))
-    return model, report, run_id
+    return bundle, report
 
 
 def model_training(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Training job over the stored session table; returns the evaluation rows."""
-    _, report, _ = run_training(spark, raw_dir, scratch_path(spark, "training"))
+    _, report = run_training(spark, raw_dir, scratch_path(spark, "training"))
     return report
 
 
@@ -196,8 +232,8 @@ def daily_retraining(
 ) -> DataFrame:
     """Daily job: marts, materialize, drift, train, gate; publish only on a pass.
 
-    Each step is retried once; a failed step stops the rest. The served
-    model (``serving_dir``) is replaced only when the gate passes.
+    Each step is retried once; a failed step stops the rest. The model in
+    service in ``serving_dir`` is replaced only when the gate passes.
     """
     from cartsight.plans import features as feature_plans
     from cartsight.plans import monitoring, warehouse
@@ -216,16 +252,31 @@ def daily_retraining(
     step(warehouse.feature_marts_refresh, spark, raw_dir)
     step(feature_plans.feature_materialize, spark, raw_dir)
     drift = step(monitoring.drift_monitor, spark, raw_dir, fail_on_drift=fail_on_drift).first()
-    model, report, run_id = step(run_training, spark, raw_dir, scratch_path(spark, "daily-training"))
+    bundle, report = step(run_training, spark, raw_dir, scratch_path(spark, "daily-training"))
     test = report.where(F.col("split") == "test").first()
-    try:
-        gate(report)
-        promoted = True
-    except RuntimeError:
-        promoted = False
-    if promoted:
-        ops.save_bundle(model, os.path.join(serving_dir, f"model-{run_id}"), {"test_roc_auc": test["roc_auc"]})
+    promoted = release(spark, bundle, report, serving_dir)
     return spark.createDataFrame(
         [(bool(drift["dataset_drift"]), test["roc_auc"], test["n_rows"], promoted)],
         "dataset_drift boolean, test_roc_auc double, n_test long, promoted boolean",
     )
+
+
+def model_release_review(spark: SparkSession, raw_dir: str, serving_dir: str | None = None) -> DataFrame:
+    """Retrain, then compare the model now in service with the predictions served at the time.
+
+    Both are judged on the logged predictions whose request the model in service can score.
+    """
+    from cartsight.plans import serving
+
+    serving_dir = serving_dir or scratch_path(spark, "serving")
+    daily_retraining(spark, raw_dir, serving_dir)
+    serving_model(spark, raw_dir, serving_dir)  # without a released model there is nothing to review
+    scored = serving.score_sessions(spark, raw_dir, serving_dir).where("error is null")
+    logged = serving.served_prediction_labels(spark, raw_dir).where("score is not null and not isnan(score)")
+    both = logged.join(scored.select("request_id", "conversion_probability"), "request_id").select(
+        "label", F.explode(F.create_map(F.lit("served"), "score", F.lit("released"), "conversion_probability"))
+    )
+    scores = stored(both.toDF("label", "model", "score"), "release-review")
+    return evaluation.all_metrics(scores, "model").select(
+        "model", "n", "base_rate", "roc_auc", "pr_auc", "log_loss", "brier"
+    )

@@ -11,7 +11,7 @@ from cartsight.operators import traffic
 from cartsight.operators.features import asof_attach, default_view, within_ttl
 from cartsight.operators.scoring import feature_map
 from cartsight.schemas import FEATURE_COLUMNS, SERVE_LOG_SCHEMA, VIEW_FEATURES
-from cartsight.session import scratch_path
+from cartsight.session import scratch_path, stored
 from cartsight.sources import tables
 from cartsight.streaming import sessions as session_stream
 
@@ -78,7 +78,8 @@ def score_live_batch(batch: DataFrame, views: dict[str, DataFrame], scorer) -> D
     frame = batch.where(F.col("valid")).withColumn("_rid", F.col("msg_offset").cast("string"))
     for name in ("user", "product", "seller"):
         spec = default_view(name)
-        frame = asof_attach(frame, spec.key, "event_timestamp", "_rid", views[name], spec, f"_m_{name}")
+        history = views[name].join(batch.select(spec.key).distinct(), spec.key, "left_semi")
+        frame = asof_attach(frame, spec.key, "event_timestamp", "_rid", history, spec, f"_m_{name}")
     cols = []
     for name in ("user", "product", "seller"):
         spec = default_view(name)
@@ -148,7 +149,8 @@ def live_scoring_stream(spark: SparkSession, raw_dir: str) -> DataFrame:
     from cartsight.plans.training import serving_model
 
     model = serving_model(spark, raw_dir)
-    views = {k: v for k, v in feature_views(spark, raw_dir).items() if k != "session"}
+    # Written once: every micro-batch reads them.
+    views = {k: stored(v, f"view-{k}") for k, v in feature_views(spark, raw_dir).items() if k != "session"}
     out = scratch_path(spark, "live-scoring")
     start_live_scoring(
         spark, raw_dir, out, views, lambda df: probability_of(model, df, "probability")

@@ -31,8 +31,10 @@ def test_threshold_and_losses(spark):
     assert math.isclose(losses["brier"], (0.01 + 0.04 + 0.36 + 0.36) / 4)
 
 
-def test_psi_example():
-    assert math.isclose(drift.psi([0.5, 0.5], [0.25, 0.75]), 0.2747, abs_tol=1e-4)
+def test_psi_example(spark):
+    halves = spark.createDataFrame([(0.0,), (1.0,)], "x double")
+    quarters = spark.createDataFrame([(0.0,), (1.0,), (1.0,), (1.0,)], "x double")
+    assert math.isclose(drift.column_drift(halves, quarters, ["x"]).first()["psi"], 0.2747, abs_tol=1e-4)
 
 
 def test_mean_shift_drifts(spark):
