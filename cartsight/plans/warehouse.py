@@ -16,7 +16,6 @@ from cartsight.sources import raw, warehouse
 
 RAW_DB = "cartsight_raw"
 MARTS_DB = "cartsight_marts"
-STAGING_DB = "cartsight_staging"
 
 _roots: dict[str, str] = {}
 
