@@ -36,11 +36,17 @@ ALLOWED = (
     "^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",  # UUIDs
     "^(.{1,10})\\1+.{0,9}$",  # one short string over and over
     "(?i)abcdefgh|01234567|example|placeholder",  # alphabets and stand-ins
-    "^[A-Za-z]*([-_/+=]+([A-Za-z]+|[0-9]+))+[-_/+=]*$",  # words and numbers joined by marks
+    # Words and numbers joined by marks. The possessive ++ keeps the match of a very long string off the stack.
+    "^[A-Za-z]*([-_/+=]+([A-Za-z]+|[0-9]+))++[-_/+=]*$",
 )
 
 #: Items summed one by one before sums are kept, so that running totals stay near linear.
-CHUNK = 256
+CHUNK = 64
+
+
+def _once(value: Column, then) -> Column:
+    """``then(value)`` with ``value`` computed once, however often the function uses it."""
+    return F.element_at(F.transform(F.array(value), then), 1)
 
 
 def _sum(values: Column) -> Column:
@@ -50,17 +56,24 @@ def _sum(values: Column) -> Column:
 def _running_total(values: Column) -> Column:
     """For each item, the sum up to and including it."""
 
-    def chunk(i: Column) -> Column:
-        own = F.slice(values, i * CHUNK + 1, F.lit(CHUNK))
-        return F.flatten(
-            F.transform(
-                F.array(_sum(F.slice(values, F.lit(1), i * CHUNK))),
-                lambda before: F.transform(own, lambda _, k: before + _sum(F.slice(own, F.lit(1), k + 1))),
-            )
+    def of_chunk(own: Column, before: Column) -> Column:
+        return F.transform(own, lambda _, k: before + _sum(F.slice(own, F.lit(1), k + 1)))
+
+    def totals(known: Column) -> Column:
+        chunks = F.sequence(F.lit(0), F.floor((F.size(known) - 1) / CHUNK).cast("int"))
+        parts = F.transform(
+            chunks,
+            lambda i: _once(
+                F.struct(
+                    F.slice(known, i * CHUNK + 1, F.lit(CHUNK)).alias("own"),
+                    _sum(F.slice(known, F.lit(1), i * CHUNK)).alias("before"),
+                ),
+                lambda x: of_chunk(x["own"], x["before"]),
+            ),
         )
+        return F.when(F.size(known) == 0, known).otherwise(F.flatten(parts))
 
-    chunks = F.sequence(F.lit(0), F.floor((F.size(values) - 1) / CHUNK).cast("int"))
-    return F.when(F.size(values) == 0, values).otherwise(F.flatten(F.transform(chunks, chunk)))
+    return _once(values, totals)
 
 
 def _matches(text: Column, pattern: str, kind: str, wanted=None, value_group: int = 0) -> Column:
@@ -118,7 +131,7 @@ def peak_entropy(value: Column, window: int = WINDOW) -> Column:
     return F.aggregate(
         F.split(value, ""),
         start,
-        lambda s, char: F.element_at(F.transform(F.array(leave(s)), lambda left: enter(left, char)), 1),
+        lambda s, char: _once(leave(s), lambda left: enter(left, char)),
         lambda s: s["peak"],
     )
 
@@ -146,21 +159,14 @@ def secret_spans(text: Column) -> Column:
         _matches(text, HEX, "hex"),
     )
     varied = _matches(text, CANDIDATE, "entropy", _looks_random)
-    return F.element_at(
-        F.transform(
-            F.array(by_form),
-            lambda known: F.array_sort(
-                F.concat(
-                    known,
-                    F.filter(
-                        varied,
-                        lambda x: ~F.exists(known, lambda y: (x["start"] < y["end"]) & (y["start"] < x["end"])),
-                    ),
-                )
-            ),
-        ),
-        1,
-    )
+
+    def with_varied(known: Column) -> Column:
+        def apart(x: Column) -> Column:
+            return ~F.exists(known, lambda y: (x["start"] < y["end"]) & (y["start"] < x["end"]))
+
+        return F.array_sort(F.concat(known, F.filter(varied, apart)))
+
+    return _once(by_form, with_varied)
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
