@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartsight.llm.bit_slices import link_buckets
+from cartsight.llm.buckets import share_out
 from cartsight.llm.components import components
 from cartsight.session import stored
 
@@ -26,8 +27,10 @@ RADIUS = 4
 SEED = 42
 #: Shingles counted at a time, to bound the memory of very long texts.
 AT_ONCE = 1 << 16
-#: Bucket rows gathered before they are compared; a bucket is never split.
+#: Bucket rows gathered before they are compared.
 BUCKET_ROWS = 1 << 17
+#: Larger buckets are shared out among tasks in parts of this size.
+PART_ROWS = 1 << 16
 
 
 def fingerprint(text: str | None, words: int = WORDS) -> int:
@@ -57,14 +60,15 @@ def _signed(value: int) -> int:
     return value - (1 << 64) if value >> 63 else value
 
 
-def near_links(prints: DataFrame, radius: int) -> DataFrame:
+def near_links(prints: DataFrame, radius: int, part_rows: int = PART_ROWS) -> DataFrame:
     """Links (a, b) that connect the ids of distinct fingerprints (fp, id) within ``radius`` bits."""
     keys = [F.xxhash64(F.lit(i), F.col("fp").bitwiseAND(F.lit(_signed(m)))) for i, m in enumerate(block_masks(radius))]
+    rows = prints.select("fp", "id", F.explode(F.array(*keys)).alias("bucket"))
 
     def compare(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def links(rows: pd.DataFrame) -> pd.DataFrame:
             ids = rows["id"].to_numpy()
-            label = link_buckets(rows["key"].to_numpy(), rows["fp"].to_numpy().view(np.uint64), radius)
+            label = link_buckets(rows["bucket"].to_numpy(), rows["fp"].to_numpy().view(np.uint64), radius)
             linked = label != np.arange(len(ids))
             return pd.DataFrame({"a": ids[linked], "b": ids[label[linked]]})
 
@@ -75,21 +79,24 @@ def near_links(prints: DataFrame, radius: int) -> DataFrame:
             held.append(batch)
             if sum(map(len, held)) >= BUCKET_ROWS:
                 rows = pd.concat(held, ignore_index=True)
-                whole = int(rows["key"].searchsorted(rows["key"].iloc[-1]))  # the last bucket may go on
+                whole = int(rows["bucket"].searchsorted(rows["bucket"].iloc[-1]))  # the last bucket may go on
                 yield links(rows[:whole])
                 held = [rows[whole:]]
         if held:
             yield links(pd.concat(held, ignore_index=True))
 
     return (
-        prints.select("fp", "id", F.explode(F.array(*keys)).alias("key"))
-        .repartition("key")
-        .sortWithinPartitions("key")
+        share_out(rows, prints.count() * len(keys), part_rows)
+        .select("fp", "id", "bucket")
+        .repartition("bucket")
+        .sortWithinPartitions("bucket")
         .mapInPandas(compare, "a long, b long")
     )
 
 
-def simhash_groups(docs: DataFrame, words: int = WORDS, radius: int = RADIUS) -> DataFrame:
+def simhash_groups(
+    docs: DataFrame, words: int = WORDS, radius: int = RADIUS, part_rows: int = PART_ROWS
+) -> DataFrame:
     """(doc_id, fingerprint, component_id) for every row of ``docs`` (doc_id, text).
 
     ``fingerprint`` has 16 hex digits; ``component_id`` is the least doc_id
@@ -103,8 +110,8 @@ def simhash_groups(docs: DataFrame, words: int = WORDS, radius: int = RADIUS) ->
         return pd.Series(np.array([fingerprint(t, words) for t in texts], np.uint64).view(np.int64))
 
     prints = stored(docs.select("doc_id", prints_of("text").alias("fp")), "fingerprints")
-    distinct = prints.groupBy("fp").agg(F.min("doc_id").alias("id"))
-    groups = components(near_links(distinct, radius))
+    distinct = stored(prints.groupBy("fp").agg(F.min("doc_id").alias("id")), "distinct-fingerprints")
+    groups = components(near_links(distinct, radius, part_rows))
     named = distinct.join(groups, F.col("id") == F.col("node"), "left").select(
         "fp", F.coalesce("component", "id").alias("component_id")
     )

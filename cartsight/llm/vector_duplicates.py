@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartsight.llm.bit_slices import merge_labels
+from cartsight.llm.buckets import share_out
 from cartsight.llm.components import components
 from cartsight.session import stored
 
@@ -31,6 +32,8 @@ SEED = 11
 #: Rows of a bucket compared at a time, and bucket rows gathered before they are compared.
 BLOCK = 1024
 BUCKET_ROWS = 1 << 15
+#: Larger buckets are shared out among tasks in parts of this size.
+PART_ROWS = 1 << 14
 
 
 def chance_of_one_step(cosine: float) -> float:
@@ -73,7 +76,9 @@ def _bucket_links(codes: np.ndarray, units: np.ndarray, table: int, labels: np.n
     return fresh
 
 
-def vector_groups(vectors: DataFrame, cosine: float = COSINE, recall: float = RECALL) -> DataFrame:
+def vector_groups(
+    vectors: DataFrame, cosine: float = COSINE, recall: float = RECALL, part_rows: int = PART_ROWS
+) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for every row of ``vectors`` (vec_id, embedding, label).
 
     Links join vectors of one non-null label with a cosine of at least
@@ -130,7 +135,10 @@ def vector_groups(vectors: DataFrame, cosine: float = COSINE, recall: float = RE
                     own_label = np.arange(len(own))
                     at = low + own
                     known = np.stack(part["codes"].to_numpy()[own])
+                    side, across = part["part"].to_numpy()[own], bool(part["across"].iloc[0])
                     for i, j in _bucket_links(known, units, int(part["table"].iloc[0]), own_label, cosine):
+                        new = (side[i] != side[j]) == across
+                        i, j = i[new], j[new]
                         np.add.at(n_links, at[i], copies[at[j]])
                         np.add.at(n_links, at[j], copies[at[i]])
                     label[at] = at[own_label]
@@ -150,10 +158,13 @@ def vector_groups(vectors: DataFrame, cosine: float = COSINE, recall: float = RE
         if held:
             yield links(pd.concat(held, ignore_index=True))
 
-    found = (
+    in_tables = (
         hashed.select("*", F.posexplode("codes").alias("table", "code"))
         .withColumn("bucket", F.xxhash64("label", "table", "code"))
         .drop("code")
+    )
+    found = (
+        share_out(in_tables, hashed.count() * tables, part_rows)
         .repartition("bucket")
         .sortWithinPartitions("bucket")
         .mapInPandas(compare, "id long, to long, n_links long")

@@ -29,8 +29,9 @@ def vectors(spark):
     return spark.createDataFrame(rows, VECTOR)
 
 
-def test_vector_groups_equal_brute_force(vectors):
-    got = vector_duplicates.vector_groups(vectors, recall=0.9999).toPandas().set_index("vec_id")
+@pytest.mark.parametrize("part_rows", [vector_duplicates.PART_ROWS, 7])
+def test_vector_groups_equal_brute_force(vectors, part_rows):
+    got = vector_duplicates.vector_groups(vectors, recall=0.9999, part_rows=part_rows).toPandas().set_index("vec_id")
     assert len(got) == vectors.count()
     rows = vectors.where("vec_id < 150").toPandas()
     units = np.stack(rows.embedding).astype(float)
