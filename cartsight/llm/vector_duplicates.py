@@ -57,23 +57,25 @@ def usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def _bucket_links(codes: np.ndarray, units: np.ndarray, table: int, labels: np.ndarray, cosine: float) -> list:
-    """Arrays of pairs (i, j), i < j, of one bucket at or above ``cosine`` that share no earlier table's bucket.
-
-    Also merges the ``labels`` of all close pairs. Works through the bucket in blocks.
-    """
-    fresh = []
+def _units(vectors: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    """The vectors scaled to length one, short ones filled up with zeros, and how many components each has."""
+    sizes = vectors.map(len).to_numpy()
+    units = np.zeros((len(vectors), sizes.max(initial=0)))
+    for size in np.unique(sizes):
+        rows = np.flatnonzero(sizes == size)
+        units[rows, :size] = np.stack(vectors.to_numpy()[rows])
+    return units / np.linalg.norm(units, axis=1, keepdims=True), sizes
+
+
+def _close_pairs(units: np.ndarray, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Arrays of pairs (i, j), i < j, at or above ``cosine``, found block by block."""
     for low in range(0, len(units), BLOCK):
         for start in range(low, len(units), BLOCK):
             i, j = np.nonzero(units[low : low + BLOCK] @ units[start : start + BLOCK].T >= cosine)
             i, j = i + low, j + start
-            i, j = i[i < j], j[i < j]
-            merge_labels(labels, i, j)
-            new = np.ones(len(i), bool)
-            for earlier in range(table):
-                new[new] = codes[i[new], earlier] != codes[j[new], earlier]
-            fresh.append((i[new], j[new]))
-    return fresh
+            later = i < j
+            if later.any():
+                yield i[later], j[later]
 
 
 def vector_groups(
@@ -121,27 +123,28 @@ def vector_groups(
 
     def compare(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def links(rows: pd.DataFrame) -> pd.DataFrame:
-            bucket = rows["bucket"].to_numpy()
-            ids, copies = rows["id"].to_numpy(), rows["copies"].to_numpy()
+            rows = rows[rows["bucket"].duplicated(keep=False)]
+            bucket, ids, copies = (rows[c].to_numpy() for c in ("bucket", "id", "copies"))
+            kind, table, part, across = (rows[c].to_numpy() for c in ("label", "table", "part", "across"))
             n_links, label = np.zeros(len(ids), np.int64), np.arange(len(ids))
+            if not len(ids):
+                return pd.DataFrame({"id": ids, "to": ids, "n_links": n_links})
+            units, sizes = _units(rows["embedding"])
+            known = np.stack(rows["codes"].to_numpy())
             edges = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1], True])
             for low, high in zip(edges[:-1], edges[1:], strict=True):
-                if high - low < 2:
-                    continue
-                part = rows.iloc[low:high]
-                for _, own in part.groupby(["label", part["embedding"].map(len)]).indices.items():
-                    units = np.stack(part["embedding"].to_numpy()[own]).astype(float)
-                    units /= np.linalg.norm(units, axis=1, keepdims=True)
-                    own_label = np.arange(len(own))
-                    at = low + own
-                    known = np.stack(part["codes"].to_numpy()[own])
-                    side, across = part["part"].to_numpy()[own], bool(part["across"].iloc[0])
-                    for i, j in _bucket_links(known, units, int(part["table"].iloc[0]), own_label, cosine):
-                        new = (side[i] != side[j]) == across
+                nearest = np.arange(high - low)
+                for i, j in _close_pairs(units[low:high], cosine):
+                    i, j = i + low, j + low
+                    new = (kind[i] == kind[j]) & (sizes[i] == sizes[j]) & ((part[i] != part[j]) == across[i])
+                    i, j = i[new], j[new]
+                    merge_labels(nearest, i - low, j - low)
+                    for earlier in range(table[low]):  # a pair counts in the first table where it meets
+                        new = known[i, earlier] != known[j, earlier]
                         i, j = i[new], j[new]
-                        np.add.at(n_links, at[i], copies[at[j]])
-                        np.add.at(n_links, at[j], copies[at[i]])
-                    label[at] = at[own_label]
+                    np.add.at(n_links, i, copies[j])
+                    np.add.at(n_links, j, copies[i])
+                label[low:high] = nearest + low
             linked = (label != np.arange(len(ids))) | (n_links > 0)
             return pd.DataFrame({"id": ids[linked], "to": ids[label[linked]], "n_links": n_links[linked]})
 
@@ -160,7 +163,7 @@ def vector_groups(
 
     in_tables = (
         hashed.select("*", F.posexplode("codes").alias("table", "code"))
-        .withColumn("bucket", F.xxhash64("label", "table", "code"))
+        .withColumn("bucket", F.xxhash64("label", F.size("embedding"), "table", "code"))
         .drop("code")
     )
     found = (
