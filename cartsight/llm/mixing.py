@@ -24,6 +24,9 @@ STEPS = 20
 #: The fit ends once every domain's tokens are this close to its target, as a part of all target tokens.
 CLOSE = 1e-3
 
+#: How often the tokens of a scarce domain are used at most; more repeats teach a model little.
+MOST_USES = 4
+
 #: Domains by quality and toxicity labels, and their share of tokens in the training mixture.
 TARGETS = {"useful": 0.95, "poor": 0.05, "toxic": 0.0}
 
@@ -37,47 +40,59 @@ def _words(text: Column) -> Column:
     return F.filter(F.split(F.coalesce(text, F.lit("")), r"\s+"), lambda w: w != "")
 
 
-def domain_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str]) -> DataFrame:
-    """(doc_id, tokens, shares) for every row of ``docs`` (doc_id, text); shares follow ``domains``.
+def domain_posteriors(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> DataFrame:
+    """(doc_id, tokens, shares) for every row of ``docs`` (doc_id, text); shares follow the sorted domains.
 
     ``labelled`` (doc_id, domain) names the domain of some documents. A bounded
     sample of them teaches a logistic regression which words mark a domain.
-    Without labels all domains are equally likely.
+    Domains without a labelled document have no share. If no wanted domain has
+    one, there is nothing to learn from: labelled documents belong to their own
+    domain, and all others count as mixed by target.
     """
+    domains = sorted(targets)
     words = docs.select("doc_id", _words(F.col("text")).alias("words"))
+    tokens = F.size("words").cast("long").alias("tokens")
+
+    whole = sum(targets.values()) or 1.0
+    by_target = F.array(*[F.lit(targets[d] / whole) for d in domains])
     number = F.array_position(F.array(*map(F.lit, domains)), F.col("domain")) - 1
-    labelled = labelled.select("doc_id", number.cast("double").alias("label")).where("label >= 0")
+    labelled = labelled.select("doc_id", number.cast("int").alias("domain")).where("domain >= 0")
     known = labelled.count()
-    seen = {int(r[0]) for r in labelled.select("label").distinct().collect()}
-    tokens = F.size("words").cast("long").alias("tokens")
-    if not seen:
-        return words.select("doc_id", tokens, F.array(*[F.lit(1.0 / len(domains)) for _ in domains]).alias("shares"))
+    if not known:
+        return words.select("doc_id", tokens, by_target.alias("shares"))
     sample = labelled.where(_chance(3) < TRAINING_ROWS / known)
     counted = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_FEATURES, binary=True)
-    examples = stored(counted.transform(words.join(F.broadcast(sample), "doc_id")).select("label", "features"), "domain-sample")
-    if not examples.take(1):
-        return words.select("doc_id", tokens, F.array(*[F.lit(1.0 / len(domains)) for _ in domains]).alias("shares"))
-    classifier = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=30, probabilityCol="p").fit(examples)
-    found = classifier.transform(counted.transform(words))
-    shares = vector_to_array("p")
-    padded = F.concat(shares, F.array_repeat(F.lit(0.0), len(domains)))  # the last domains may have no label
-    return found.select("doc_id", tokens, F.slice(padded, 1, len(domains)).alias("shares"))
+    examples = stored(counted.transform(words.join(F.broadcast(sample), "doc_id")).select("domain", "features"), "domain-sample")
+    seen = sorted(r[0] for r in examples.select("domain").distinct().collect())
+    if not any(targets[domains[i]] for i in seen):
+        own = labelled.groupBy("doc_id").agg(F.min("domain").alias("domain"))
+        alone = F.array(*[(F.col("domain") == i).cast("double") for i in range(len(domains))])
+        shares = F.when(F.col("domain").isNull(), by_target).otherwise(alone)
+        return words.join(own, "doc_id", "left").select("doc_id", tokens, shares.alias("shares"))
+    if len(seen) == 1:
+        return words.select("doc_id", tokens, F.array(*[F.lit(float(i in seen)) for i in range(len(domains))]).alias("shares"))
+    label = (F.array_position(F.array(*map(F.lit, seen)), F.col("domain")) - 1).cast("double")
+    classifier = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=30, probabilityCol="p")
+    found = classifier.fit(examples.withColumn("label", label)).transform(counted.transform(words))
+    found = found.withColumn("p", vector_to_array("p"))
+    shares = [F.get("p", seen.index(i)) if i in seen else F.lit(0.0) for i in range(len(domains))]
+    return found.select("doc_id", tokens, F.array(*shares).alias("shares"))
 
 
 def fit_rates(members: DataFrame, targets: list[float]) -> DataFrame:
     """Add ``rate`` to ``members`` (tokens, shares): copies to expect of each row, 0 or more.
 
-    ``targets`` are weights in the order of ``shares``. Their sum stands for the
-    most tokens that can be had without repeating a domain. With residuals taken
+    ``targets`` are weights in the order of ``shares``. The domain of the largest
+    weight is used once, whole; scarcer ones repeat up to ``MOST_USES`` times to
+    reach their weight, and fall short of it beyond that. With residuals taken
     relative to the domains' sizes, a full gradient step never overshoots.
     """
     n = range(len(targets))
     share = [F.get("shares", i) for i in n]
     sizes = [x or 0.0 for x in members.agg(*(F.sum(F.col("tokens") * s) for s in share)).first()]
-    whole = sum(targets) or 1.0
-    weights = [t / whole for t in targets]
-    budget = min((size / w for size, w in zip(sizes, weights, strict=True) if w), default=0.0)
-    wanted = [budget * w for w in weights]
+    weight, size = max((t, size) for t, size in zip(targets, sizes, strict=True) if size) if any(sizes) else (0.0, 0.0)
+    wanted = [min(t * size / weight, MOST_USES * own) if weight else 0.0 for t, own in zip(targets, sizes, strict=True)]
+    budget = sum(wanted)
 
     def toward(missing: list[float]) -> Column:
         return sum((share[i] * F.lit(missing[i] / sizes[i]) for i in n if sizes[i]), F.lit(0.0))
@@ -100,7 +115,7 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]
     No rows give no rows; other columns are ignored.
     """
     domains = sorted(targets)
-    members = stored(domain_posteriors(docs, labelled, domains), "domains")
+    members = stored(domain_posteriors(docs, labelled, targets), "domains")
     names = F.array(*map(F.lit, domains))
     rated = fit_rates(members, [targets[d] for d in domains])
     return rated.select("doc_id", "tokens", F.map_from_arrays(names, "shares").alias("shares"), "rate")
