@@ -124,11 +124,10 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]
 def copies(rate: Column) -> Column:
     """Whole copies of a document for its rate: the same on every run, and right on average.
 
-    Rates within a fifth of a whole number count as that number, so documents
-    wanted once are neither lost nor repeated by chance.
+    Rates within a fifth of 1 count as 1, so documents wanted once are neither
+    lost nor repeated by chance. Chance decides on the fraction of all others.
     """
-    near = F.abs(rate - F.round(rate)) <= 0.2
-    return F.when(near, F.round(rate)).otherwise(F.floor(rate + _chance(4))).cast("int")
+    return F.when(F.abs(rate - 1) <= 0.2, 1).otherwise(F.floor(rate + _chance(4))).cast("int")
 
 
 def labelled_domains(labels: DataFrame) -> DataFrame:
