@@ -1,14 +1,18 @@
 """Mixing: how often to use each document so that domains reach target weights.
 
 Documents belong to domains softly: a classifier fitted on a labelled table
-gives each its posterior. Projected-gradient least squares then finds
-nonnegative rates, copies to expect per document, under which the expected
-tokens per domain match the targets. A step needs only the domain totals, so
-rates stay with their rows. Built-in Spark functions and MLlib do all of it.
+gives each its posterior. Nonnegative least squares then finds the rates,
+copies to expect per document, that are nearest to 1 while the expected tokens
+per domain match the targets. Such a rate depends on the document's shares and
+one number per domain. Newton steps find these few numbers from sums over all
+documents, so rates stay with their rows.
 """
 
 from __future__ import annotations
 
+import logging
+
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -17,12 +21,15 @@ from pyspark.sql import functions as F
 
 from cartsight.session import stored
 
+log = logging.getLogger(__name__)
+
 #: Expected labelled documents that the classifier is fitted on; small enough to broadcast their ids.
 TRAINING_ROWS = 20_000
 WORD_FEATURES = 1 << 15
-STEPS = 20
 #: The fit ends once every domain's tokens are this close to its target, as a part of all target tokens.
-CLOSE = 1e-3
+CLOSE = 1e-4
+#: Weight of the domains' numbers in the fit, which keeps them finite where domains cannot be told apart.
+RIDGE = 1e-3
 
 #: How often the tokens of a scarce domain are used at most; more repeats teach a model little.
 MOST_USES = 4
@@ -84,27 +91,55 @@ def fit_rates(members: DataFrame, targets: list[float]) -> DataFrame:
 
     ``targets`` are weights in the order of ``shares``. The domain of the largest
     weight is used once, whole; scarcer ones repeat up to ``MOST_USES`` times to
-    reach their weight, and fall short of it beyond that. With residuals taken
-    relative to the domains' sizes, a full gradient step never overshoots.
+    reach their weight, and fall short of it beyond that. Documents that belong
+    to unwanted domains by a third or more are hardly used or not at all. The
+    log tells how far each domain ends from its target.
     """
     n = range(len(targets))
+    pairs = [(i, j) for i in n for j in n if i <= j]
     share = [F.get("shares", i) for i in n]
-    sizes = [x or 0.0 for x in members.agg(*(F.sum(F.col("tokens") * s) for s in share)).first()]
-    weight, size = max((t, size) for t, size in zip(targets, sizes, strict=True) if size) if any(sizes) else (0.0, 0.0)
-    wanted = [min(t * size / weight, MOST_USES * own) if weight else 0.0 for t, own in zip(targets, sizes, strict=True)]
-    budget = sum(wanted)
-
-    def toward(missing: list[float]) -> Column:
-        return sum((share[i] * F.lit(missing[i] / sizes[i]) for i in n if sizes[i]), F.lit(0.0))
-
-    rate = F.greatest(F.lit(0.0), toward(wanted))
-    for _ in range(STEPS if budget else 0):
-        held = members.agg(*(F.sum(F.col("tokens") * s * rate) for s in share)).first()
-        missing = [w - h for w, h in zip(wanted, held, strict=True)]
-        if max(map(abs, missing)) <= CLOSE * budget:
+    sizes = np.array([x or 0.0 for x in members.agg(*(F.sum(F.col("tokens") * s) for s in share)).first()])
+    most = MOST_USES - 1.0
+    fitted = np.array([t > 0 for t in targets]) & (sizes > 0)
+    weight, size = max(((targets[i], sizes[i]) for i in n if fitted[i]), default=(1.0, 0.0))
+    wanted = np.array(targets) * size / weight
+
+    def rate(pull: np.ndarray) -> Column:
+        return F.greatest(F.lit(0.0), sum((s * F.lit(float(p)) for s, p in zip(share, pull, strict=True)), F.lit(1.0)))
+
+    def state(pull: np.ndarray) -> tuple[float, np.ndarray, np.ndarray, np.ndarray]:
+        """Loss, tokens per domain, and the loss's first and second derivatives."""
+        rated = members.select("tokens", "shares", rate(pull).alias("rate"))
+        used = F.when(F.col("rate") > 0, F.col("tokens")).otherwise(0)
+        sums = [F.sum(F.col("tokens") * F.col("rate") * x) for x in [F.col("rate"), *share]]
+        sums += [F.sum(used * share[i] * share[j]) for i, j in pairs]
+        squares, *found = [x or 0.0 for x in rated.agg(*sums).first()]
+        held, curve = np.array(found[: len(n)]), np.diag(RIDGE * sizes)
+        for (i, j), x in zip(pairs, found[len(n) :], strict=True):
+            curve[i, j] += x
+            curve[j, i] = curve[i, j]
+        loss = squares / 2 + RIDGE / 2 * (sizes * pull**2).sum() - wanted @ pull
+        return loss, held, held + RIDGE * sizes * pull - wanted, curve
+
+    pull = np.where(np.array(targets) > 0, 0.0, -most)
+    loss, held, slope, curve = state(pull)
+    part = 1.0
+    while part > 1e-3:
+        free = fitted & ~((pull >= most) & (slope < 0))
+        if np.abs(slope[free]).max(initial=0.0) <= CLOSE * wanted.sum():
             break
-        rate = F.greatest(F.lit(0.0), rate + toward(missing))
-    return members.withColumn("rate", rate)
+        step = np.zeros(len(n))
+        step[free] = -np.linalg.solve(curve[np.ix_(free, free)], slope[free])
+        part = 1.0
+        while part > 1e-3:
+            tried = np.where(free, np.minimum(pull + part * step, most), pull)
+            after = state(tried)
+            if after[0] < loss:
+                pull, (loss, held, slope, curve) = tried, after
+                break
+            part /= 2
+    log.info("tokens by domain: %s, wanted: %s", held.round().tolist(), wanted.round().tolist())
+    return members.withColumn("rate", rate(pull))
 
 
 def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> DataFrame:
