@@ -26,10 +26,11 @@ HEX = r"[0-9a-f]{32,}"
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
 #: Bits per character that a window must reach, by the first class that the whole string fits.
+#: About one in a hundred random strings of ``WINDOW`` characters stays below.
 CLASSES = (
-    ("^[0-9a-fA-F]+$", 3.1),
-    ("^[0-9a-z]+$|^[0-9A-Z]+$", 3.8),
-    ("", 3.9),
+    ("^[0-9a-fA-F]+$", 2.9),
+    ("^[0-9a-z]+$|^[0-9A-Z]+$", 3.4),
+    ("", 3.65),
 )
 #: Strings that are random or varied by nature and no secrets.
 ALLOWED = (
@@ -38,6 +39,8 @@ ALLOWED = (
     "(?i)abcdefgh|01234567|example|placeholder",  # alphabets and stand-ins
     # Words and numbers joined by marks. The possessive ++ keeps the match of a very long string off the stack.
     "^[A-Za-z]*([-_/+=]+([A-Za-z]+|[0-9]+))++[-_/+=]*$",
+    # Names of several words with one short number in them.
+    "^([A-Z]*+[a-z]{3,}+|[-_/+=]++)*+[0-9]{1,4}+([A-Z]*+[a-z]{3,}+|[-_/+=]++)*+$",
 )
 
 #: Items summed one by one before sums are kept, so that running totals stay near linear.
