@@ -152,7 +152,7 @@ def _looks_random(value: Column) -> Column:
 def secret_spans(text: Column) -> Column:
     """Array of (start, kind, end), sorted: 0-based start, exclusive end, index into ``KINDS``.
 
-    Null and empty texts have none. High-entropy strings that overlap a span
+    Null and empty texts have none. High-entropy strings that lie within a span
     found by its form are left out.
     """
     text = F.coalesce(text, F.lit(""))
@@ -165,7 +165,7 @@ def secret_spans(text: Column) -> Column:
 
     def with_varied(known: Column) -> Column:
         def apart(x: Column) -> Column:
-            return ~F.exists(known, lambda y: (x["start"] < y["end"]) & (y["start"] < x["end"]))
+            return ~F.exists(known, lambda y: (y["start"] <= x["start"]) & (x["end"] <= y["end"]))
 
         return F.array_sort(F.concat(known, F.filter(varied, apart)))
 
