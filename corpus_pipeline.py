@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartsight.llm.language import UNKNOWN, fit_languages, held_out, predicted_language
@@ -23,6 +23,11 @@ from cartsight.session import stored
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
+def _row_key() -> Column:
+    """Tells rows apart by id and text, as ids may be null or repeated."""
+    return F.xxhash64("doc_id", "text")
+
+
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which no language can be told: null texts and texts without a letter.
 
@@ -35,10 +40,16 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each near-duplicate group; of repeated rows, one stays."""
-    groups = simhash_groups(docs)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.select(*COLUMNS).join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*COLUMNS)
+    """Keep the document with the least id of each near-duplicate group; of repeated rows, one stays.
+
+    Null ids come last, and different texts that share an id are documents of their own.
+    """
+    docs = docs.select(*COLUMNS, _row_key().alias("key"))
+    groups = simhash_groups(docs.select(F.col("key").alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias("key"), "component_id").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key"))["key"]
+    kept = docs.select("key", "doc_id").join(groups, "key").groupBy("component_id").agg(first.alias("key"))
+    return docs.join(kept, "key", "left_semi").dropDuplicates(["key"]).select(*COLUMNS)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,11 +58,17 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Use each document as often as its mixing rate says: mostly once, and toxic ones never."""
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    rates = mixing_rates(docs, labelled_domains(labels), TARGETS).select("doc_id", copies(F.col("rate")).alias("times"))
-    rates = rates.groupBy("doc_id").agg(F.max("times").alias("times")).where("times > 0")
-    used = docs.select(*COLUMNS).join(rates, "doc_id")
+    """Use each document as often as its mixing rate says: mostly once, and toxic ones never.
+
+    Documents without an id have no label, and are used like any other.
+    """
+    docs = docs.select(*COLUMNS, _row_key().alias("key"))
+    labelled = labelled_domains(spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    labelled = docs.select("doc_id", "key").join(labelled, "doc_id").select(F.col("key").alias("doc_id"), "domain")
+    rates = mixing_rates(docs.select(F.col("key").alias("doc_id"), "text"), labelled, TARGETS)
+    rates = rates.select(F.col("doc_id").alias("key"), copies(F.col("rate")).alias("times"))
+    rates = rates.groupBy("key").agg(F.max("times").alias("times")).where("times > 0")
+    used = docs.join(rates, "key")
     return used.withColumn("nth", F.explode(F.sequence(F.lit(1), F.col("times")))).select(*COLUMNS)
 
 

@@ -103,6 +103,16 @@ def test_components_of_a_long_chain(spark):
     assert found[901] == 900 and components(links.limit(0)).count() == 0
 
 
+def test_documents_with_null_or_shared_ids_stay(spark, tmp_path):
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    texts = ["red apples grow on old trees", "the night train leaves at nine", "we paint every wall in blue", "snow fell over the quiet harbour"]
+    rows = [(i, t, "en", "s", len(t)) for i, t in zip([None, None, 7, 7], texts, strict=True)]
+    docs = spark.createDataFrame([*rows, (None, texts[2], "en", "s", 27)], "doc_id long, text string, lang string, source string, n_chars long")
+    for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.mix_domains):
+        docs = stage(spark, docs, str(tmp_path))
+        assert sorted((r.text, r.doc_id) for r in docs.collect()) == sorted((r[1], r[0]) for r in rows)
+
+
 def test_pipeline_stages_handle_odd_rows(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     docs = spark.read.parquet(f"{folder}/documents.parquet")
