@@ -12,8 +12,10 @@ from __future__ import annotations
 import base64
 import os
 import unicodedata
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 #: Contractions, words, numbers and marks, each with the space before it, and white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Matches held per worker before the table starts afresh, and the longest one held, to bound its memory.
-MAX_KNOWN, LONGEST_KNOWN = 400_000, 64
+MAX_KNOWN, LONGEST_KNOWN = 1_000_000, 64
 #: Characters split at a time, to bound the memory of very long texts.
 CHUNK_CHARS = 1_000_000
 
@@ -42,40 +44,38 @@ def merge_pairs(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Ids of ``piece`` once no pair of neighbours has a rank; the least rank merges first, then the leftmost."""
     if piece in ranks:
         return [ranks[piece]]
-    n = len(piece)
-    size = 1 << n.bit_length()  # leaves: one per byte and one for the end
+    n, rank_of = len(piece), ranks.get
+    size = 1 << (n - 2).bit_length()  # leaves: one per pair of neighbours
     nothing = size << 32
     after, before = list(range(1, n + 2)), list(range(-1, n))
     tree = [nothing] * (2 * size)
     for i in range(n - 1):
-        rank = ranks.get(piece[i : i + 2])
+        rank = rank_of(piece[i : i + 2])
         if rank is not None:
             tree[size + i] = rank * size + i
     for i in range(size - 1, 0, -1):
-        tree[i] = min(tree[2 * i], tree[2 * i + 1])
-
-    def put(leaf: int, value: int) -> None:
-        node = size + leaf
-        tree[node] = value
-        while node > 1:
-            value = min(value, tree[node ^ 1])
-            node >>= 1
-            if tree[node] == value:
-                return
-            tree[node] = value
-
+        left, right = tree[2 * i], tree[2 * i + 1]
+        tree[i] = left if left < right else right
     while tree[1] != nothing:
         start = tree[1] % size
         gone = after[start]
         end = after[start] = after[gone]
         before[end] = start
-        put(gone, nothing)
-        for left in (before[start], start):
-            if left >= 0 and after[left] < n:
-                rank = ranks.get(piece[left : after[after[left]]])
-                put(left, nothing if rank is None else rank * size + left)
-            elif left >= 0:
-                put(left, nothing)
+        for changed in (gone, start, before[start]):
+            if not 0 <= changed < n - 1:
+                continue
+            value = nothing
+            if changed != gone and after[changed] < n:
+                rank = rank_of(piece[changed : after[after[changed]]])
+                if rank is not None:
+                    value = rank * size + changed
+            node = size + changed
+            while node and tree[node] != value:
+                tree[node] = value
+                other = tree[node ^ 1]
+                if other < value:
+                    value = other
+                node >>= 1
     ids, start = [], 0
     while start < n:
         ids.append(ranks[piece[start : after[start]]])
@@ -126,19 +126,13 @@ class BytePairs:
             start = end.end()
         yield text[start:]
 
-    def _learn(self, pieces: list[str]) -> dict[str, bytes]:
-        """Ids of every piece, as 32-bit integers; those of short pieces are kept."""
+    def _learn(self, pieces: set[str]) -> dict[str, bytes]:
+        """Ids of new pieces, as 32-bit integers; those of short pieces are kept."""
         if len(self._known) > MAX_KNOWN:
             self._known = {}
-        found = {}
-        for piece in set(pieces):
-            ids = self._known.get(piece)
-            if ids is None:
-                ids = np.array(merge_pairs(piece.encode(), self._ranks), np.int32).tobytes()
-                if len(piece) <= LONGEST_KNOWN:
-                    self._known[piece] = ids
-            found[piece] = ids
-        return found
+        learned = {p: array("i", merge_pairs(p.encode(), self._ranks)).tobytes() for p in pieces}
+        self._known.update((p, ids) for p, ids in learned.items() if len(p) <= LONGEST_KNOWN)
+        return learned
 
     def encode(self, text: str | None) -> bytes:
         """The text's ids as 32-bit integers in the machine's order; null counts as empty."""
@@ -147,10 +141,12 @@ class BytePairs:
             pieces = self._split.findall(chunk)
             ids = list(map(self._known.get, pieces))
             if None in ids:
-                new = "".join(p for p, known in zip(pieces, ids, strict=True) if known is None and not p.isascii())
-                if any(unicodedata.category(c) == "Cn" for c in set(new)):
+                new = {p for p, known in zip(pieces, ids, strict=True) if known is None}
+                if any(unicodedata.category(c) == "Cn" for c in set("".join(new)) if c > "\x7f"):
                     pieces = self._exact_split().findall(chunk)
-                ids = map(self._learn(pieces).__getitem__, pieces)
+                    new, ids = set(pieces), repeat(None)
+                learned = self._learn(new)
+                ids = [known or learned[p] for p, known in zip(pieces, ids, strict=False)]
             out.append(b"".join(ids))
         return b"".join(out)
 
@@ -186,7 +182,9 @@ def decoded_bytes(ids: Column | str, ranks_path: str) -> Column:
     @F.arrow_udf("binary")
     def decode(rows: pa.Array) -> pa.Array:
         pairs = _byte_pairs(ranks_path)
-        return pa.array((None if not r.is_valid else pairs.decode(r.as_py()) for r in rows), pa.binary())
+        flat, ends = rows.values.to_numpy(), rows.offsets.to_numpy()
+        spans = zip(rows.is_valid(), ends, ends[1:], strict=False)
+        return pa.array((pairs.decode(flat[a:b].tolist()) if valid.as_py() else None for valid, a, b in spans), pa.binary())
 
     return decode(ids)
 
