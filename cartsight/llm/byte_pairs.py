@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 
 #: Contractions, words, numbers and marks, each with the space before it, and white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Children of a node of the segment tree; most words fit under one.
+FAN_OUT = 32
 #: Matches held per worker before the table starts afresh, and the longest one held, to bound its memory.
 MAX_KNOWN, LONGEST_KNOWN = 1_000_000, 64
 #: Characters split at a time, to bound the memory of very long texts.
@@ -45,37 +47,33 @@ def merge_pairs(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     if piece in ranks:
         return [ranks[piece]]
     n, rank_of = len(piece), ranks.get
-    size = 1 << (n - 2).bit_length()  # leaves: one per pair of neighbours
-    nothing = size << 32
+    nothing = n << 32
     after, before = list(range(1, n + 2)), list(range(-1, n))
-    tree = [nothing] * (2 * size)
-    for i in range(n - 1):
-        rank = rank_of(piece[i : i + 2])
-        if rank is not None:
-            tree[size + i] = rank * size + i
-    for i in range(size - 1, 0, -1):
-        left, right = tree[2 * i], tree[2 * i + 1]
-        tree[i] = left if left < right else right
-    while tree[1] != nothing:
-        start = tree[1] % size
+    pairs = [rank_of(piece[i : i + 2]) for i in range(n - 1)]
+    leaves = [nothing if rank is None else rank * n + i for i, rank in enumerate(pairs)]
+    levels = [leaves]
+    while len(levels[-1]) > FAN_OUT:
+        below = levels[-1]
+        levels.append([min(below[i : i + FAN_OUT]) for i in range(0, len(below), FAN_OUT)])
+    top, inner = levels[-1], list(zip(levels, levels[1:], strict=False))
+    while (least := min(top)) != nothing:
+        start = least % n
         gone = after[start]
         end = after[start] = after[gone]
         before[end] = start
-        for changed in (gone, start, before[start]):
-            if not 0 <= changed < n - 1:
-                continue
-            value = nothing
-            if changed != gone and after[changed] < n:
-                rank = rank_of(piece[changed : after[after[changed]]])
-                if rank is not None:
-                    value = rank * size + changed
-            node = size + changed
-            while node and tree[node] != value:
-                tree[node] = value
-                other = tree[node ^ 1]
-                if other < value:
-                    value = other
-                node >>= 1
+        if gone < n - 1:
+            leaves[gone] = nothing
+        rank = rank_of(piece[start : after[end]]) if end < n else None
+        leaves[start] = nothing if rank is None else rank * n + start
+        left = before[start]
+        if left >= 0:
+            rank = rank_of(piece[left:end])
+            leaves[left] = nothing if rank is None else rank * n + left
+        for below, above in inner:
+            left, start, gone = left // FAN_OUT, start // FAN_OUT, gone // FAN_OUT
+            for node in {left, start, gone}:
+                if 0 <= node < len(above):
+                    above[node] = min(below[node * FAN_OUT : (node + 1) * FAN_OUT])
     ids, start = [], 0
     while start < n:
         ids.append(ranks[piece[start : after[start]]])
