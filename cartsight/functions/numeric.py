@@ -16,6 +16,12 @@ def round_half_even(c: Column, digits: int) -> Column:
     return F.rint(c * F.lit(scale)) / F.lit(scale)
 
 
+def clamped(c: Column, low: float, high: float) -> Column:
+    """The value moved into [low, high]; NULL and NaN, which ``greatest`` would turn into a bound, give NULL."""
+    d = c.cast("double")
+    return F.when(d.isNotNull() & ~F.isnan(d), F.least(F.greatest(d, F.lit(low)), F.lit(high)))
+
+
 def only_nan_to_null(c: Column) -> Column:
     """NaN becomes NULL; infinity stays."""
     return F.when(~F.isnan(c), c)

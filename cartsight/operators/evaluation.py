@@ -4,7 +4,8 @@ Scores are grouped by distinct value first, so ties are handled exactly and
 a repeated score costs one row. Running sums over the distinct scores use the
 bucketed scan of :mod:`cartsight.operators.running`, so no single task orders
 the whole input. Every metric takes ``by``, columns that split the input into
-groups (a few, such as train and test) with one result row each.
+groups (a few, such as train and test) with one result row each. Rows without
+a score (NULL or NaN) are left out of every metric and of its row count.
 """
 
 from __future__ import annotations
@@ -19,8 +20,12 @@ from cartsight.operators.running import running_aggregates
 _SCORE_BUCKETS = 65_536.0
 
 
+def _scored(df: DataFrame, score: str) -> DataFrame:
+    return df.where(F.col(score).isNotNull() & ~F.isnan(F.col(score).cast("double")))
+
+
 def _by_score(df: DataFrame, score: str, label: str, by: list[str]) -> DataFrame:
-    return df.groupBy(*by, F.col(score).cast("double").alias("_s")).agg(
+    return _scored(df, score).groupBy(*by, F.col(score).cast("double").alias("_s")).agg(
         F.count_if(F.col(label) == 1).cast("long").alias("_pos"),
         F.count_if(F.col(label) != 1).cast("long").alias("_neg"),
     )
@@ -83,7 +88,7 @@ def probability_losses(df: DataFrame, score: str = "score", label: str = "label"
     """Log loss (probabilities clipped to [1e-15, 1 - 1e-15]) and Brier score."""
     p = F.least(F.greatest(F.col(score), F.lit(1e-15)), F.lit(1 - 1e-15))
     y = F.col(label).cast("double")
-    return df.groupBy(*by).agg(
+    return _scored(df, score).groupBy(*by).agg(
         (-F.avg(y * F.log(p) + (F.lit(1.0) - y) * F.log(F.lit(1.0) - p))).alias("log_loss"),
         F.avg(F.pow(F.col(score) - y, 2)).alias("brier"),
         F.count("*").alias("n"),
@@ -96,7 +101,7 @@ def threshold_metrics(
     """Precision and recall (0 when undefined), predicted positive rate and base rate."""
     pred = F.col(score) >= F.lit(threshold)
     pos = F.col(label) == 1
-    agg = df.groupBy(*by).agg(
+    agg = _scored(df, score).groupBy(*by).agg(
         F.count_if(pred & pos).alias("_tp"),
         F.count_if(pred).alias("_pp"),
         F.count_if(pos).alias("_p"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartsight.functions.numeric import clamped
 from cartsight.operators import evaluation
 from cartsight.operators import events as event_ops
 from cartsight.operators import scoring as ops
@@ -109,14 +110,10 @@ def score_sessions(
     return spark.read.parquet(written).drop("scored_at")
 
 
-#: Upper bounds of the buckets of predicted probabilities.
-SCORE_BOUNDS = (0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 0.95, 0.99, 1.0)
-
-
 def served_calibration(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Observed purchase rate per bucket of served probability."""
-    rows = served_prediction_labels(spark, raw_dir).where(F.col("score").isNotNull() & ~F.isnan("score"))
-    bounds = F.array(*map(F.lit, SCORE_BOUNDS))
+    rows = served_prediction_labels(spark, raw_dir).where(F.col("score").isNotNull())
+    bounds = F.array(*map(F.lit, traffic.PROBABILITY_BOUNDS))
     bucket = F.size(F.filter(bounds, lambda b: b < F.col("score"))) + 1
     return (
         rows.groupBy(bucket.alias("bucket"))
@@ -133,7 +130,10 @@ def served_calibration(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def served_prediction_labels(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Each distinct successful served prediction with its observed purchase outcome."""
+    """Each distinct successful served prediction with its observed purchase outcome.
+
+    The score is NULL where no probability was logged; the metrics leave such rows out.
+    """
     log = raw.read_raw(spark, raw_dir, "serve_log").distinct().where(F.col("exception").isNull())
     reqs = _requests(spark, raw_dir).select("request_id", "session_id")
     decoded = event_ops.decode_events(raw.read_raw(spark, raw_dir, "click_messages"))
@@ -151,7 +151,7 @@ def served_prediction_labels(spark: SparkSession, raw_dir: str) -> DataFrame:
             "request_id",
             "started_at",
             "session_id",
-            F.least(F.greatest(F.col("probability"), F.lit(0.0)), F.lit(1.0)).alias("score"),
+            clamped(F.col("probability"), 0.0, 1.0).alias("score"),
             F.coalesce(F.col("_bought"), F.lit(0)).cast("int").alias("label"),
         )
     )

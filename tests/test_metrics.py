@@ -31,6 +31,29 @@ def test_threshold_and_losses(spark):
     assert math.isclose(losses["brier"], (0.01 + 0.04 + 0.36 + 0.36) / 4)
 
 
+def test_missing_scores_count_nowhere(spark):
+    rows = [(0.9, 1), (0.2, 0), (0.6, 0), (0.4, 1)]
+    plain = spark.createDataFrame(rows, "score double, label int")
+    gaps = spark.createDataFrame([*rows, (None, 1), (float("nan"), 0), (None, 0)], "score double, label int")
+    for metric in (
+        evaluation.roc_auc,
+        evaluation.average_precision,
+        evaluation.probability_losses,
+        evaluation.threshold_metrics,
+    ):
+        assert metric(gaps).first() == metric(plain).first()
+
+
+def test_missing_probabilities_fall_in_no_bucket(spark):
+    logged = spark.createDataFrame(
+        [("ok", 0.05), ("ok", 0.15), ("ok", 1.2), ("ok", -0.1), ("ok", None), ("ok", float("nan")), ("error", None)],
+        "status string, probability double",
+    )
+    rows = {r.le: r for r in traffic.score_distribution(logged).collect()}
+    assert (rows[0.1].cumulative_count, rows[0.2].cumulative_count, rows[1.0].cumulative_count) == (2, 3, 4)
+    assert rows[0.1].total_count == 6 and rows[0.1].p50 == 0.1
+
+
 def test_psi_example(spark):
     halves = spark.createDataFrame([(0.0,), (1.0,)], "x double")
     quarters = spark.createDataFrame([(0.0,), (1.0,), (1.0,), (1.0,)], "x double")
