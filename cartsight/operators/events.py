@@ -15,20 +15,21 @@ The gap is the time since the previous valid event in arrival order, in
 minutes, never negative, 0 for the first. Missing prices count as 0 and a
 missing seller as ''.
 
-For sessions whose prices are all non-negative the fold has a closed form
-made of running sums and per-session constants, which runs as JVM window
-code. Sessions with a negative price go through the sequential fold
-(:func:`fold_events`), which the streaming query shares.
+As long as no price is negative, the fold is made of running sums and of the
+session's first events, and runs as JVM window code. A negative price can empty
+a cart again, so that any later checkout may set it. From there on, each run of
+events is summed up as a small function of the cart (:class:`CartRun`), and such
+functions apply one after the other. Batch jobs and the stream share this fold.
 """
 
 from __future__ import annotations
 
-import math
+from bisect import bisect_left
+from collections.abc import Iterable
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cartsight.functions.temporal import event_time_accepted, parse_event_time
 from cartsight.operators.running import running_aggregates
@@ -36,6 +37,9 @@ from cartsight.schemas import EVENT_TYPES, EVENT_VALUE_SCHEMA
 
 # Arrival offsets per bucket of the skew-safe running scans.
 OFFSET_BUCKET = 100_000
+# Stands for everything a session did before the messages at hand; real offsets are not negative.
+BEFORE_ALL = -1
+EVENT_COLUMNS = ["msg_offset", "session_id", "event_type", "event_timestamp", "msg_key", "published_at", "open_offset"]
 
 FEATURE_OUTPUT = [
     "msg_offset",
@@ -50,21 +54,6 @@ FEATURE_OUTPUT = [
     "checkout_started",
 ]
 
-FEATURE_SCHEMA = T.StructType(
-    [
-        T.StructField("msg_offset", T.LongType()),
-        T.StructField("session_id", T.StringType()),
-        T.StructField("customer_id", T.StringType()),
-        T.StructField("product_id", T.StringType()),
-        T.StructField("seller_id", T.StringType()),
-        T.StructField("event_timestamp", T.TimestampType()),
-        T.StructField("session_page_views", T.IntegerType()),
-        T.StructField("session_cart_value", T.DoubleType()),
-        T.StructField("minutes_since_last_event", T.DoubleType()),
-        T.StructField("checkout_started", T.IntegerType()),
-    ]
-)
-
 
 def decode_events(messages: DataFrame) -> DataFrame:
     """One row per message with the JSON value's event fields (text as sent).
@@ -159,12 +148,22 @@ def session_openers(decoded: DataFrame) -> DataFrame:
     )
 
 
-def validate_events(decoded: DataFrame) -> DataFrame:
+def validate_events(decoded: DataFrame, carried: DataFrame | None = None) -> DataFrame:
     """Each message with ``valid`` and the first rejection ``reason`` (NULL when valid).
 
     Also carries the opener's ids and the parsed ``event_timestamp`` for the fold.
+    Sessions in ``carried`` were opened by earlier messages.
     """
     openers = session_openers(decoded)
+    if carried is not None:
+        earlier = carried.select(
+            "session_id",
+            F.lit(BEFORE_ALL).cast("long").alias("open_offset"),
+            F.col("customer_id").alias("open_customer_id"),
+            F.col("product_id").alias("open_product_id"),
+            F.col("seller_id").alias("open_seller_id"),
+        )
+        openers = openers.join(earlier, "session_id", "left_anti").unionByName(earlier)
     joined = decoded.join(openers, "session_id", "left")
     open_before = F.coalesce(F.col("open_offset") < F.col("msg_offset"), F.lit(False))
     reason = stateless_reason(open_before)
@@ -181,166 +180,186 @@ def _gap_minutes(ts: Column, prev_ts: Column) -> Column:
     return F.coalesce(F.greatest(micros.cast("double") / F.lit(60_000_000.0), F.lit(0.0)), F.lit(0.0))
 
 
-def fold_closed_form(valid: DataFrame) -> DataFrame:
-    """The fold for sessions without negative prices, as running sums.
-
-    views = page views so far, plus 1 from the first add_to_cart on when it
-    came before any page view; cart = add prices so far, plus the price of
-    the session's first positively priced non-view event from that event on
-    when it is a checkout or purchase; checkout = any checkout or purchase so
-    far; gap from the previous valid event's time.
-    """
-    ev = valid.select(
-        "msg_offset",
-        "session_id",
+def _contributions(validated: DataFrame) -> DataFrame:
+    """Valid messages with what each adds to its session's running totals."""
+    kind = F.col("event_type")
+    price = F.coalesce(F.nanvl("price", F.lit(0.0)), F.lit(0.0))
+    is_add, is_check = kind == "add_to_cart", kind.isin("checkout_start", "purchase")
+    return validated.where("valid").select(
+        *EVENT_COLUMNS,
         F.col("open_customer_id").alias("customer_id"),
         F.col("open_product_id").alias("product_id"),
         F.col("open_seller_id").alias("seller_id"),
+        (kind == "page_view").cast("long").alias("_view"),
+        F.when(is_add, price).otherwise(0.0).alias("_added"),
+        is_check.cast("long").alias("_check"),
+        price.alias("_price"),
+        (~is_check & ~is_add).alias("_keeps_cart"),
+        F.when(~is_check, is_add).alias("_starts_with_add"),
+    )
+
+
+def _carried_contributions(carried: DataFrame) -> DataFrame:
+    """What earlier messages left behind, as one event before all others of the session."""
+    views = F.col("session_page_views").cast("long")
+    return carried.where(F.col("event_timestamp").isNotNull()).select(
+        F.lit(BEFORE_ALL).cast("long").alias("msg_offset"),
+        "session_id",
+        F.lit(None).cast("string").alias("event_type"),
         "event_timestamp",
-        "event_type",
-        F.coalesce(F.col("price"), F.lit(0.0)).alias("_price"),
+        F.lit(None).cast("string").alias("msg_key"),
+        F.lit(None).cast("timestamp").alias("published_at"),
+        F.lit(BEFORE_ALL).cast("long").alias("open_offset"),
+        "customer_id",
+        "product_id",
+        "seller_id",
+        views.alias("_view"),
+        F.col("session_cart_value").alias("_added"),
+        F.col("checkout_started").cast("long").alias("_check"),
+        F.col("session_cart_value").alias("_price"),
+        F.lit(False).alias("_keeps_cart"),
+        F.when(views > 0, F.lit(False)).alias("_starts_with_add"),
     )
-    is_view = F.col("event_type") == "page_view"
-    is_add = F.col("event_type") == "add_to_cart"
+
+
+def folded_events(validated: DataFrame, carried: DataFrame | None = None) -> DataFrame:
+    """Running session features after each valid message, in arrival order.
+
+    ``carried`` holds the newest features of sessions seen before, one row each;
+    the fold goes on from there. A hot session is spread over tasks by ranges of
+    offsets: counters and the plain cart are running sums. From a session's
+    first negative price on, the cart is folded per range (``chained_carts``).
+    """
+    events = _contributions(validated)
+    if carried is not None:
+        events = events.unionByName(_carried_contributions(carried))
     is_check = F.col("event_type").isin("checkout_start", "purchase")
-    consts = ev.groupBy("session_id").agg(
-        F.min(F.when(is_view, F.col("msg_offset"))).alias("_first_view"),
-        F.min(F.when(is_add, F.col("msg_offset"))).alias("_first_add"),
-        F.min_by(
-            F.struct(
-                F.col("msg_offset").alias("o"), is_check.alias("c"), F.col("_price").alias("p")
-            ),
-            F.when(~is_view & (F.col("_price") > 0), F.col("msg_offset")),
-        ).alias("_first_pos"),
-    )
+    priced = F.struct(F.coalesce(is_check, F.lit(False)).alias("by_check"), F.col("_price").alias("price"))
+    priced = F.when(~F.col("_keeps_cart") & (F.col("_price") > 0), priced)
+    range_of = F.floor(F.col("msg_offset") / F.lit(OFFSET_BUCKET)).cast("long")
     scanned = running_aggregates(
-        ev,
+        events,
         keys=["session_id"],
         order_cols=["msg_offset"],
-        bucket=F.floor(F.col("msg_offset") / F.lit(OFFSET_BUCKET)).cast("long"),
+        bucket=range_of,
         sums={
-            "_views": is_view.cast("long"),
-            "_adds": F.when(is_add, F.col("_price")).otherwise(F.lit(0.0)),
-            "_checks": is_check.cast("long"),
+            "_views_before": F.col("_view"),
+            "_added_before": F.col("_added"),
+            "_checks_before": F.col("_check"),
+            "_negative_before": (~F.col("_keeps_cart") & (F.col("_price") < 0)).cast("long"),
         },
-    )
-    previous = running_aggregates(
-        ev.select("msg_offset", "session_id", "event_timestamp"),
-        keys=["session_id"],
-        order_cols=["msg_offset"],
-        bucket=F.floor(F.col("msg_offset") / F.lit(OFFSET_BUCKET)).cast("long"),
-        lasts={"_prev_ts": F.col("event_timestamp")},
+        lasts={"_previous": F.col("event_timestamp")},
+        firsts={"_first_step": F.col("_starts_with_add"), "_first_priced": priced},
         include_current=False,
-    ).select("msg_offset", "_prev_ts")
-    out = scanned.join(consts, "session_id", "inner").join(previous, "msg_offset", "inner")
-    add_first = (
-        F.col("_first_add").isNotNull()
-        & (F.col("_first_add") <= F.col("msg_offset"))
-        & (F.col("_first_view").isNull() | (F.col("_first_view") > F.col("_first_add")))
     )
-    pos_bonus = F.when(
-        F.col("_first_pos.c") & (F.col("_first_pos.o") <= F.col("msg_offset")),
-        F.col("_first_pos.p"),
-    ).otherwise(F.lit(0.0))
-    return out.select(
-        "msg_offset",
-        "session_id",
+
+    def bonus(first: Column) -> Column:
+        """A checkout that comes before anything with a price sets the cart to its own price."""
+        return F.when(first["by_check"], first["price"]).otherwise(F.lit(0.0))
+
+    add_first = F.coalesce(F.col("_first_step"), F.col("_starts_with_add"), F.lit(False))
+    negative = F.col("_negative_before") + (~F.col("_keeps_cart") & (F.col("_price") < 0)).cast("long")
+    rows = scanned.select(
+        *EVENT_COLUMNS,
         "customer_id",
         "product_id",
         "seller_id",
-        "event_timestamp",
-        (F.col("_views") + add_first.cast("long")).cast("int").alias("session_page_views"),
-        (F.col("_adds") + pos_bonus).cast("double").alias("session_cart_value"),
-        _gap_minutes(F.col("event_timestamp"), F.col("_prev_ts")).alias("minutes_since_last_event"),
-        (F.col("_checks") > 0).cast("int").alias("checkout_started"),
+        (F.col("_views_before") + F.col("_view") + add_first.cast("long")).cast("int").alias("session_page_views"),
+        (F.col("_added_before") + F.col("_added") + bonus(F.coalesce("_first_priced", priced))).alias("session_cart_value"),
+        _gap_minutes(F.col("event_timestamp"), F.col("_previous")).alias("minutes_since_last_event"),
+        (F.col("_checks_before") + F.col("_check") > 0).cast("int").alias("checkout_started"),
+        (F.col("_added_before") + bonus(F.col("_first_priced"))).alias("_cart_before"),
+        range_of.alias("_range"),
+        "_price",
+        (negative > 0).alias("_signed"),
     )
+    result = [c for c in rows.columns if not c.startswith("_")]
+    plain = rows.where(~F.col("_signed")).select(*result)
+    signed = chained_carts(rows.where("_signed")).select(*result)
+    return plain.unionByName(signed).where(F.col("msg_offset") > BEFORE_ALL)
+
+
+def next_cart(kind: str | None, price: float, cart: float) -> float:
+    """The cart after one event; events without a kind only add."""
+    if kind in ("checkout_start", "purchase"):
+        return cart if cart > 0 else price
+    return cart if kind == "page_view" else cart + price
+
 
+class CartRun:
+    """What a run of events makes of any cart it starts with.
 
-def fold_step(state: dict, event_type: str, price, event_us: int) -> dict:
-    """Apply one valid event to a session state (views, cart, checkout, prev_us)."""
-    p = 0.0 if price is None or (isinstance(price, float) and math.isnan(price)) else float(price)
-    views, cart, checkout = int(state["views"]), float(state["cart"]), int(state["checkout"])
-    if event_type == "page_view":
-        views += 1
-    elif event_type == "add_to_cart":
-        views = max(views, 1)
-        cart += p
-    elif event_type in ("checkout_start", "purchase"):
-        checkout = 1
-        if cart <= 0:
-            cart = p
-    prev = state.get("prev_us")
-    gap = 0.0 if prev is None else max((int(event_us) - int(prev)) / 60_000_000.0, 0.0)
-    return {"views": views, "cart": cart, "checkout": checkout, "prev_us": int(event_us), "gap": gap}
-
-
-def fold_events(state: dict, events: pd.DataFrame) -> tuple[dict, pd.DataFrame]:
-    """Sequential fold of one session's valid events, already in arrival order.
-
-    ``state`` holds views, cart, checkout and the previous event time (epoch
-    microseconds or None); returns the new state and one feature row per event.
+    A cart of at most ``limits[i]`` (the first such i) ends as ``carts[i]``,
+    because a checkout finds it empty and sets it; a greater one grows by
+    ``shift``. Runs apply one after the other, so a session can be cut anywhere.
     """
-    st = {
-        "views": state.get("views", 0),
-        "cart": state.get("cart", 0.0),
-        "checkout": state.get("checkout", 0),
-        "prev_us": state.get("prev_us"),
-    }
-    views, carts, gaps, checks = [], [], [], []
-    for etype, price, us in zip(events["event_type"], events["price"], events["_us"]):
-        st = fold_step(st, etype, price, us)
-        views.append(st["views"])
-        carts.append(st["cart"])
-        gaps.append(st["gap"])
-        checks.append(st["checkout"])
-    out = pd.DataFrame(
-        {
-            "session_page_views": pd.array(views, dtype="int32"),
-            "session_cart_value": pd.array(carts, dtype="float64"),
-            "minutes_since_last_event": pd.array(gaps, dtype="float64"),
-            "checkout_started": pd.array(checks, dtype="int32"),
-        },
-        index=events.index,
-    )
-    st.pop("gap", None)
-    return st, out
 
+    def __init__(self, limits: Iterable[float] = (), carts: Iterable[float] = (), shift: float = 0.0):
+        self.limits, self.carts, self.shift = list(limits), list(carts), shift
 
-def _fold_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("msg_offset")
-    _, feats = fold_events({}, pdf)
-    out = pdf[["msg_offset", "session_id", "customer_id", "product_id", "seller_id", "event_timestamp"]]
-    return pd.concat([out, feats], axis=1)
+    def add(self, kind: str | None, price: float) -> None:
+        carts = [next_cart(kind, price, cart) for cart in self.carts]
+        if kind in ("checkout_start", "purchase"):
+            if not self.limits or -self.shift > self.limits[-1]:
+                self.limits.append(-self.shift)
+                carts.append(price)
+        else:
+            self.shift = next_cart(kind, price, self.shift)
+        # Neighbours with one outcome become one.
+        kept = [i for i, cart in enumerate(carts) if i + 1 == len(carts) or carts[i + 1] != cart]
+        self.limits, self.carts = [self.limits[i] for i in kept], [carts[i] for i in kept]
 
+    def __call__(self, cart: float) -> float:
+        i = bisect_left(self.limits, cart)
+        return self.carts[i] if i < len(self.limits) else cart + self.shift
 
-def fold_sequential(valid: DataFrame) -> DataFrame:
-    """The fold as a per-session pandas function (any prices)."""
-    ev = valid.select(
-        "msg_offset",
-        "session_id",
-        F.col("open_customer_id").alias("customer_id"),
-        F.col("open_product_id").alias("product_id"),
-        F.col("open_seller_id").alias("seller_id"),
-        "event_timestamp",
-        "event_type",
-        "price",
-        F.unix_micros("event_timestamp").alias("_us"),
-    )
-    return ev.groupBy("session_id").applyInPandas(
-        lambda pdf: _fold_group(pdf)[FEATURE_OUTPUT], FEATURE_SCHEMA
-    )
 
+def chained_carts(rows: DataFrame) -> DataFrame:
+    """Cart values of sessions from a negative price on, each range of offsets in a task of its own.
 
-def session_features(validated: DataFrame) -> DataFrame:
-    """Running session features after each valid message, in arrival order."""
-    valid = validated.where(F.col("valid"))
-    negative = (
-        valid.where(F.col("price") < 0).select("session_id").distinct()
+    First every range is summed up as a ``CartRun``; these small rows are applied
+    in order to find the cart at the start of each range; then the ranges fold.
+    """
+    keys = ["session_id", "_range"]
+
+    def sum_up(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("msg_offset")
+        run = CartRun()
+        for kind, price in zip(pdf["event_type"], pdf["_price"], strict=True):
+            run.add(kind, price)
+        first = pdf.iloc[0]
+        return pd.DataFrame(
+            [(first["session_id"], first["_range"], first["_cart_before"], run.limits, run.carts, run.shift)],
+            columns=[*keys, "cart", "limits", "carts", "shift"],
+        )
+
+    def carts_at_start(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("_range")
+        carts = [pdf["cart"].iloc[0]]
+        for limits, carts_set, shift in zip(pdf["limits"], pdf["carts"], pdf["shift"], strict=True):
+            carts.append(CartRun(limits, carts_set, shift)(carts[-1]))
+        return pdf[keys].assign(_start=carts[:-1])
+
+    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("msg_offset")
+        cart, carts = pdf["_start"].iloc[0], []
+        for kind, price in zip(pdf["event_type"], pdf["_price"], strict=True):
+            cart = next_cart(kind, price, cart)
+            carts.append(cart)
+        return pdf.assign(session_cart_value=carts).drop(columns="_start")
+
+    used = rows.select(*keys, "msg_offset", "event_type", "_price", "_cart_before")
+    runs = used.groupBy(*keys).applyInPandas(
+        sum_up,
+        "session_id string, _range long, cart double, limits array<double>, carts array<double>, shift double",
     )
-    flagged = valid.join(negative.withColumn("_neg", F.lit(True)), "session_id", "left")
-    plain = flagged.where(F.col("_neg").isNull()).drop("_neg")
-    signed = flagged.where(F.col("_neg")).drop("_neg")
-    return fold_closed_form(plain).unionByName(fold_sequential(signed))
+    starts = runs.groupBy("session_id").applyInPandas(carts_at_start, "session_id string, _range long, _start double")
+    return rows.join(starts, keys).select(*rows.columns, "_start").groupBy(*keys).applyInPandas(fold, rows.schema)
+
+
+def session_features(validated: DataFrame, carried: DataFrame | None = None) -> DataFrame:
+    """The session features of each valid message, without the message's own fields."""
+    return folded_events(validated, carried).select(*FEATURE_OUTPUT)
 
 
 def session_events(sessions: DataFrame) -> DataFrame:

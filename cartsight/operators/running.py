@@ -32,6 +32,7 @@ def running_aggregates(
     bucket: Column,
     sums: dict[str, Column] | None = None,
     lasts: dict[str, Column] | None = None,
+    firsts: dict[str, Column] | None = None,
     include_current: bool = True,
 ) -> DataFrame:
     """Add running sums and carried-forward values per key in a total order.
@@ -44,13 +45,15 @@ def running_aggregates(
       the row (inclusive when ``include_current``), 0 when there are none;
     * ``lasts[name]`` is the value, from the latest such row where it is not
       NULL, of that expression (use a struct to carry several columns
-      together), NULL when there is none.
+      together), NULL when there is none;
+    * ``firsts[name]`` is the same from the earliest such row.
 
     Key columns must not be NULL: rows with a NULL key only see their own
     bucket.
     """
     sums = sums or {}
-    lasts = lasts or {}
+    carried = {n: (expr, F.max_by, F.last) for n, expr in (lasts or {}).items()}
+    carried |= {n: (expr, F.min_by, F.first) for n, expr in (firsts or {}).items()}
     ordered = [F.col(c) if isinstance(c, str) else c for c in order_cols]
     original = df.columns
     group = keys + ["_rb"]
@@ -61,15 +64,13 @@ def running_aggregates(
         bucket.alias("_rb"),
         F.struct(*ordered).alias("_ro"),
         *[expr.alias(f"_rs_{n}") for n, expr in sums.items()],
-        *[expr.alias(f"_rl_{n}") for n, expr in lasts.items()],
+        *[expr.alias(f"_rl_{n}") for n, (expr, _, _) in carried.items()],
     )
 
     aggs = [F.sum(f"_rs_{n}").alias(f"_ts_{n}") for n in sums]
     aggs += [
-        F.max_by(F.col(f"_rl_{n}"), F.when(F.col(f"_rl_{n}").isNotNull(), F.col("_ro"))).alias(
-            f"_tl_{n}"
-        )
-        for n in lasts
+        pick(F.col(f"_rl_{n}"), F.when(F.col(f"_rl_{n}").isNotNull(), F.col("_ro"))).alias(f"_tl_{n}")
+        for n, (_, pick, _) in carried.items()
     ]
     totals = work.groupBy(*group).agg(*aggs)
     before = Window.partitionBy(*keys).orderBy("_rb").rowsBetween(Window.unboundedPreceding, -1)
@@ -77,15 +78,15 @@ def running_aggregates(
     prior = totals.select(
         *[F.col(c).alias(renamed[c]) for c in group],
         *[F.sum(f"_ts_{n}").over(before).alias(f"_ps_{n}") for n in sums],
-        *[F.last(f"_tl_{n}", ignorenulls=True).over(before).alias(f"_pl_{n}") for n in lasts],
+        *[end(f"_tl_{n}", ignorenulls=True).over(before).alias(f"_pl_{n}") for n, (_, _, end) in carried.items()],
     )
     cond = reduce(lambda a, b: a & b, [F.col(c) == F.col(renamed[c]) for c in group])
     joined = work.join(prior, cond, "left")
-    end = Window.currentRow if include_current else -1
+    up_to = Window.currentRow if include_current else -1
     inside = (
         Window.partitionBy(*[F.col(c) for c in group])
         .orderBy(*ordered)
-        .rowsBetween(Window.unboundedPreceding, end)
+        .rowsBetween(Window.unboundedPreceding, up_to)
     )
     outputs = [
         (
@@ -96,9 +97,13 @@ def running_aggregates(
     ]
     outputs += [
         F.coalesce(F.last(f"_rl_{n}", ignorenulls=True).over(inside), F.col(f"_pl_{n}")).alias(n)
-        for n in lasts
+        for n in lasts or {}
     ]
-    return joined.select(*[F.col(c) for c in original if c not in sums and c not in lasts], *outputs)
+    outputs += [
+        F.coalesce(F.col(f"_pl_{n}"), F.first(f"_rl_{n}", ignorenulls=True).over(inside)).alias(n)
+        for n in firsts or {}
+    ]
+    return joined.select(*[F.col(c) for c in original if c not in sums and c not in carried], *outputs)
 
 
 def totals_before(

@@ -105,21 +105,25 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> str:
     return target
 
 
+def complete_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders under ``path`` whose write completed."""
+    fs, jpath, jvm = _fs(spark, path)
+    if not fs.exists(jpath):
+        return []
+    folders = [status.getPath() for status in fs.listStatus(jpath) if status.isDirectory()]
+    return sorted(f.toString() for f in folders if fs.exists(jvm.org.apache.hadoop.fs.Path(f, "_SUCCESS")))
+
+
 def complete_batches(spark: SparkSession, path: str) -> list[str]:
     """One complete attempt folder per batch under ``path``, in batch order."""
-    fs, jpath, jvm = _fs(spark, path)
+    fs, jpath, _ = _fs(spark, path)
     if not fs.exists(jpath):
         return []
-    chosen = []
+    chosen: list[str] = []
     for batch in sorted(fs.listStatus(jpath), key=lambda s: s.getPath().getName()):
         if not batch.getPath().getName().startswith("batch="):
             continue
-        attempts = sorted(fs.listStatus(batch.getPath()), key=lambda s: s.getPath().getName())
-        for attempt in attempts:
-            success = jvm.org.apache.hadoop.fs.Path(attempt.getPath(), "_SUCCESS")
-            if fs.exists(success):
-                chosen.append(attempt.getPath().toString())
-                break
+        chosen += complete_folders(spark, batch.getPath().toString())[:1]
     return chosen
 
 

@@ -117,18 +117,14 @@ def start_live_scoring(
 ):
     """Live scoring: click stream, session state, batch features, model, prediction log."""
     stream = session_stream.read_click_topic(spark, source, max_files_per_trigger=max_files_per_trigger)
-    judged = session_stream.judged_messages(stream)
     log_path = os.path.join(output_path, "predictions")
-    snapshot_path = os.path.join(output_path, "snapshot")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        tables.write_batch(score_live_batch(batch, views, scorer), log_path, batch_id)
-        tables.write_batch(session_stream.snapshot_updates(batch), snapshot_path, batch_id)
-        batch.unpersist()
+        judged = session_stream.consume(batch, batch_id, output_path)
+        tables.write_batch(score_live_batch(judged, views, scorer), log_path, batch_id)
 
     return (
-        judged.writeStream.foreachBatch(write)
+        stream.writeStream.foreachBatch(write)
         .option("checkpointLocation", os.path.join(output_path, "_checkpoint"))
         .trigger(availableNow=True)
         .start()

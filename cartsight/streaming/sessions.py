@@ -1,67 +1,39 @@
-"""The click-topic consumer as a stateful Structured Streaming query.
+"""The click-topic consumer as a Structured Streaming query.
 
-Messages are decoded and judged without state where possible; everything
-that depends on a session's history (whether it was opened earlier, and the
-fold itself) runs in ``applyInPandasWithState`` keyed by session id. Within a
-micro-batch a session's rows are sorted by arrival offset before folding, and
-the state (ids, counters, last event time) carries across batches and across
-restarts through the checkpoint. There is no watermark and no timeout: an
-idle session keeps its state, and a late event is still applied.
+Each micro-batch is judged and folded by the same code as a batch job
+(``operators.events``), starting from what earlier batches left of its sessions.
+The newest features of every session are kept in a table with one row per
+session, which is both the state of the consumer and the online snapshot. A
+session that fills a batch is spread over tasks. There is no watermark and no
+timeout: an idle session keeps its row, and a late event is still applied.
 
-Each micro-batch's output is written by ``foreachBatch`` into one folder per
-batch id, so a batch replayed after a failure is read once.
+Everything a micro-batch writes carries its id, so a batch repeated after a
+failure starts from the same state and counts once.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from cartsight.functions.temporal import event_time_accepted, parse_event_time
-from cartsight.operators.events import decode_events, fold_step
-from cartsight.schemas import CLICK_MESSAGES_SCHEMA, EVENT_TYPES
+from cartsight.operators.events import BEFORE_ALL, FEATURE_OUTPUT, decode_events, folded_events, validate_events
+from cartsight.schemas import CLICK_MESSAGES_SCHEMA
+from cartsight.session import cut_lineage
 from cartsight.sources import tables
+from cartsight.sources.keyed import merge_keyed, read_keyed
 
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("opened", T.BooleanType()),
-        T.StructField("customer_id", T.StringType()),
-        T.StructField("product_id", T.StringType()),
-        T.StructField("seller_id", T.StringType()),
-        T.StructField("views", T.LongType()),
-        T.StructField("cart", T.DoubleType()),
-        T.StructField("checkout", T.IntegerType()),
-        T.StructField("prev_us", T.LongType()),
-    ]
+FEATURE_SCHEMA = (
+    "session_id string, customer_id string, product_id string, seller_id string, event_timestamp timestamp, "
+    "session_page_views int, session_cart_value double, minutes_since_last_event double, checkout_started int"
 )
-
-MESSAGE_SCHEMA = T.StructType(
-    [
-        T.StructField("msg_offset", T.LongType()),
-        T.StructField("session_id", T.StringType()),
-        T.StructField("valid", T.BooleanType()),
-        T.StructField("reason", T.StringType()),
-        T.StructField("customer_id", T.StringType()),
-        T.StructField("product_id", T.StringType()),
-        T.StructField("seller_id", T.StringType()),
-        T.StructField("event_type", T.StringType()),
-        T.StructField("event_timestamp", T.TimestampType()),
-        T.StructField("session_page_views", T.IntegerType()),
-        T.StructField("session_cart_value", T.DoubleType()),
-        T.StructField("minutes_since_last_event", T.DoubleType()),
-        T.StructField("checkout_started", T.IntegerType()),
-        T.StructField("msg_key", T.StringType()),
-        T.StructField("published_at", T.TimestampType()),
-    ]
+SNAPSHOT_SCHEMA = f"{FEATURE_SCHEMA}, last_msg_offset long"
+MESSAGE_SCHEMA = (
+    f"msg_offset long, valid boolean, reason string, event_type string, {FEATURE_SCHEMA}, "
+    "msg_key string, published_at timestamp, open_offset long"
 )
-
-QUARANTINE_COLUMNS = ["msg_offset", "msg_key", "published_at", "reason"]
+QUARANTINE_SCHEMA = "msg_offset long, msg_key string, published_at timestamp, reason string"
 
 
 def read_click_topic(
@@ -99,145 +71,68 @@ def read_click_topic(
     return reader.parquet(f"{source}/click_messages*.parquet")
 
 
-def _prepared(decoded: DataFrame) -> DataFrame:
-    """Stateless parts of validation, plus event time in microseconds."""
-    return decoded.select(
+def judged_messages(messages: DataFrame, carried: DataFrame) -> DataFrame:
+    """Every message with its verdict and, when valid, its session's features after it.
+
+    Messages of an open session name the ids of the message that opened it.
+    """
+    judged = validate_events(decode_events(messages), carried)
+    valid = folded_events(judged, carried).withColumns({"valid": F.lit(True), "reason": F.lit(None).cast("string")})
+    rejected = judged.where("not valid").select(
         "msg_offset",
-        "session_id",
-        "is_json",
-        "customer_id",
-        "product_id",
-        "seller_id",
+        "valid",
+        "reason",
         "event_type",
-        "event_ts",
-        "price",
+        "session_id",
+        *[F.col(f"open_{name}").alias(name) for name in ("customer_id", "product_id", "seller_id")],
         "msg_key",
         "published_at",
-        event_time_accepted("event_ts").alias("time_ok"),
-        F.coalesce(F.col("event_type").isin(*EVENT_TYPES), F.lit(False)).alias("type_ok"),
-        F.unix_micros(parse_event_time("event_ts")).alias("event_us"),
+        "open_offset",
     )
+    return valid.unionByName(rejected, allowMissingColumns=True)
 
 
-def _empty_state() -> dict:
-    return {
-        "opened": False,
-        "customer_id": None,
-        "product_id": None,
-        "seller_id": None,
-        "views": 0,
-        "cart": 0.0,
-        "checkout": 0,
-        "prev_us": None,
-    }
-
+def session_updates(judged: DataFrame) -> DataFrame:
+    """The newest features of each session that a batch opened or changed.
 
-def _fold_session(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Judge and fold one session's messages of this micro-batch, in offset order."""
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values("msg_offset", kind="stable")
-    if state.exists:
-        values = state.get
-        st = dict(zip([f.name for f in STATE_SCHEMA.fields], values))
-    else:
-        st = _empty_state()
-    out_rows = []
-    for row in pdf.itertuples(index=False):
-        open_before = bool(st["opened"])
-        names_all = row.customer_id is not None and row.product_id is not None
-        if names_all and not st["opened"]:
-            st["opened"] = True
-            st["customer_id"] = row.customer_id
-            st["product_id"] = row.product_id
-            st["seller_id"] = row.seller_id if row.seller_id is not None else ""
-        if row.event_type is None or row.event_ts is None or (not names_all and not open_before):
-            reason = "missing_field"
-        elif not row.time_ok:
-            reason = "bad_time"
-        elif not row.type_ok:
-            reason = "unknown_type"
-        else:
-            reason = None
-        record = {
-            "msg_offset": row.msg_offset,
-            "session_id": key[0],
-            "valid": reason is None,
-            "reason": reason,
-            "customer_id": None,
-            "product_id": None,
-            "seller_id": None,
-            "event_type": row.event_type,
-            "event_timestamp": None,
-            "session_page_views": None,
-            "session_cart_value": None,
-            "minutes_since_last_event": None,
-            "checkout_started": None,
-            "msg_key": row.msg_key,
-            "published_at": row.published_at,
-        }
-        if reason is None:
-            step = fold_step(st, row.event_type, row.price, row.event_us)
-            st.update({k: step[k] for k in ("views", "cart", "checkout", "prev_us")})
-            record.update(
-                customer_id=st["customer_id"],
-                product_id=st["product_id"],
-                seller_id=st["seller_id"],
-                event_timestamp=pd.Timestamp(int(row.event_us), unit="us"),
-                session_page_views=step["views"],
-                session_cart_value=step["cart"],
-                minutes_since_last_event=step["gap"],
-                checkout_started=step["checkout"],
-            )
-        out_rows.append(record)
-    state.update(tuple(st[f.name] for f in STATE_SCHEMA.fields))
-    out = pd.DataFrame(out_rows, columns=[f.name for f in MESSAGE_SCHEMA.fields])
-    for c in ("session_page_views", "checkout_started"):
-        out[c] = out[c].astype("Int32")
-    yield out
-
-
-def judged_messages(stream: DataFrame) -> DataFrame:
-    """Every message of the stream with its verdict and, when valid, its features."""
-    prepared = _prepared(decode_events(stream))
-    keyed = prepared.where(F.col("session_id").isNotNull())
-    folded = keyed.groupBy("session_id").applyInPandasWithState(
-        _fold_session, MESSAGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    unkeyed = prepared.where(F.col("session_id").isNull()).select(
-        "msg_offset",
-        "session_id",
-        F.lit(False).alias("valid"),
-        F.when(~F.col("is_json"), F.lit("malformed")).otherwise(F.lit("missing_field")).alias("reason"),
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in MESSAGE_SCHEMA.fields[4:7]],
-        "event_type",
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in MESSAGE_SCHEMA.fields[8:-2]],
-        "msg_key",
-        "published_at",
+    Features are NULL for a session that only has rejected messages so far.
+    """
+    ids = ["customer_id", "product_id", "seller_id"]
+    features = [c for c in FEATURE_OUTPUT if c not in ("msg_offset", "session_id", *ids)]
+    accepted = F.when(F.col("valid"), F.col("msg_offset"))
+    return (
+        judged.where(F.col("open_offset").isNotNull())
+        .groupBy("session_id")
+        .agg(
+            F.any_value(F.struct(*ids)).alias("_ids"),
+            F.max_by(F.struct(*features), accepted).alias("_newest"),
+            F.max(accepted).alias("last_msg_offset"),
+            F.max("open_offset").alias("_opened"),
+        )
+        .where(F.col("last_msg_offset").isNotNull() | (F.col("_opened") > BEFORE_ALL))
+        .select("session_id", "_ids.*", *[F.col(f"_newest.{c}").alias(c) for c in features], "last_msg_offset")
     )
-    return folded.unionByName(unkeyed)
 
 
-SNAPSHOT_COLUMNS = [
-    "session_id",
-    "customer_id",
-    "product_id",
-    "seller_id",
-    "event_timestamp",
-    "session_page_views",
-    "session_cart_value",
-    "minutes_since_last_event",
-    "checkout_started",
-]
+def consume(batch: DataFrame, batch_id: int, output_path: str) -> DataFrame:
+    """Judge and fold one micro-batch; returns its messages as written.
 
-
-def snapshot_updates(batch: DataFrame) -> DataFrame:
-    """Latest features per session within one micro-batch (highest offset wins)."""
-    valid = batch.where(F.col("valid"))
-    return valid.groupBy("session_id").agg(
-        F.max_by(F.struct(*[c for c in SNAPSHOT_COLUMNS if c != "session_id"]), F.col("msg_offset")).alias("_s"),
-        F.max("msg_offset").alias("last_msg_offset"),
-    ).select("session_id", "_s.*", "last_msg_offset")
+    Writes ``messages`` (every judged message), ``quarantine`` (the rejected
+    ones with their reason) and ``sessions`` (the snapshot) under ``output_path``.
+    """
+    spark = batch.sparkSession
+    sessions_path = os.path.join(output_path, "sessions")
+    batch = batch.persist()
+    known = read_keyed(spark, sessions_path, SNAPSHOT_SCHEMA, "session_id", before=batch_id)
+    touched = decode_events(batch).select("session_id").distinct()
+    carried = cut_lineage(known.join(touched, "session_id", "left_semi"))
+    written = tables.write_batch(judged_messages(batch, carried), os.path.join(output_path, "messages"), batch_id)
+    batch.unpersist()
+    judged = spark.read.schema(MESSAGE_SCHEMA).parquet(written)
+    rejected = judged.where("not valid").select("msg_offset", "msg_key", "published_at", "reason")
+    tables.write_batch(rejected, os.path.join(output_path, "quarantine"), batch_id)
+    merge_keyed(session_updates(judged), sessions_path, "session_id", batch_id)
+    return judged
 
 
 def start_consumer(
@@ -250,26 +145,13 @@ def start_consumer(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ):
-    """Start the consumer: messages (features and quarantine) and snapshot updates.
-
-    Writes ``messages`` (every judged message), ``quarantine`` (the rejected
-    ones with their reason) and ``snapshot`` (per-batch latest row per touched
-    session) under ``output_path``.
-    """
+    """Start the consumer on a click topic; see :func:`consume` for what it writes."""
     stream = read_click_topic(spark, source, fmt, options, max_files_per_trigger)
-    judged = judged_messages(stream)
-    messages_path = os.path.join(output_path, "messages")
-    snapshot_path = os.path.join(output_path, "snapshot")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        tables.write_batch(batch, messages_path, batch_id)
-        rejected = batch.where(~F.col("valid")).select(*QUARANTINE_COLUMNS)
-        tables.write_batch(rejected, os.path.join(output_path, "quarantine"), batch_id)
-        tables.write_batch(snapshot_updates(batch), snapshot_path, batch_id)
-        batch.unpersist()
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        consume(batch, batch_id, output_path)
 
-    writer = judged.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_path)
+    writer = stream.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
     return writer.start()
 
@@ -280,20 +162,10 @@ def read_messages(spark: SparkSession, output_path: str) -> DataFrame:
 
 def read_quarantine(spark: SparkSession, output_path: str) -> DataFrame:
     """Rejected messages with their key, publish time and reason."""
-    schema = T.StructType([MESSAGE_SCHEMA[name] for name in QUARANTINE_COLUMNS])
-    return tables.read_batches(spark, os.path.join(output_path, "quarantine"), schema)
+    return tables.read_batches(spark, os.path.join(output_path, "quarantine"), QUARANTINE_SCHEMA)
 
 
 def read_snapshot(spark: SparkSession, output_path: str) -> DataFrame:
-    """The online session snapshot: per session, the update with the highest offset."""
-    schema = T.StructType(
-        [f for f in MESSAGE_SCHEMA.fields if f.name in SNAPSHOT_COLUMNS]
-        + [T.StructField("last_msg_offset", T.LongType())]
-    )
-    updates = tables.read_batches(spark, os.path.join(output_path, "snapshot"), schema)
-    others = [c for c in SNAPSHOT_COLUMNS if c != "session_id"] + ["last_msg_offset"]
-    return (
-        updates.groupBy("session_id")
-        .agg(F.max_by(F.struct(*others), F.col("last_msg_offset")).alias("_s"))
-        .select("session_id", *[F.col(f"_s.{c}").alias(c) for c in others])
-    )
+    """The online session snapshot: the features of each session after its latest valid message."""
+    sessions = read_keyed(spark, os.path.join(output_path, "sessions"), SNAPSHOT_SCHEMA, "session_id")
+    return sessions.where(F.col("last_msg_offset").isNotNull())
