@@ -336,31 +336,6 @@ def latest_snapshot(
     return out if keep_rank else out.select(*SNAPSHOT_COLUMNS)
 
 
-def incremental_snapshot(
-    previous: DataFrame,
-    views: dict[str, DataFrame],
-    previous_end: Column,
-    new_end: Column,
-) -> DataFrame:
-    """Advance a snapshot with only the view rows in (previous_end, new_end].
-
-    A key with a newer row takes it; keys without one keep their old row.
-    Every new row is later than every old one, so newer time wins.
-    """
-    newer = {
-        name: rows.where(F.col(default_view(name).ts) > previous_end)
-        for name, rows in views.items()
-    }
-    fresh = latest_snapshot(newer, new_end)
-    both = previous.select(*SNAPSHOT_COLUMNS).unionByName(fresh)
-    others = [c for c in SNAPSHOT_COLUMNS if c not in ("view", "entity_key")]
-    return (
-        both.groupBy("view", "entity_key")
-        .agg(F.max_by(F.struct(*others), F.col("event_timestamp")).alias("_v"))
-        .select("view", "entity_key", *[F.col(f"_v.{c}").alias(c) for c in others])
-    )
-
-
 def ttl_seconds_of(view_col: Column) -> Column:
     expr = None
     for name, ttl in VIEW_TTL_SECONDS.items():

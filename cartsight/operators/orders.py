@@ -7,7 +7,7 @@ depend on file or partition order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartsight.functions.temporal import as_shop_time
@@ -113,28 +113,41 @@ def person_orders(purchased: DataFrame, items: DataFrame, customers: DataFrame)
     )
 
 
+def purchase_sums(value_col: str = "order_value") -> dict[str, Column]:
+    """What is added up per customer: purchases and their value."""
+    return {"_n_before": F.lit(1).cast("long"), "_v_before": F.col(value_col).cast(_MONEY)}
+
+
+def review_sums() -> dict[str, Column]:
+    """What is added up per seller: reviews with a score, and the scores."""
+    return {
+        "_n": F.col("review_score").isNotNull().cast("long"),
+        "_s": F.coalesce(F.col("review_score").cast("long"), F.lit(0).cast("long")),
+    }
+
+
 def add_user_history(
     orders: DataFrame,
     customer_col: str = "customer_id",
     ts_col: str = "order_purchase_timestamp",
     value_col: str = "order_value",
     tiebreak_col: str = "order_id",
+    opening: DataFrame | None = None,
 ) -> DataFrame:
     """Count and mean value of the customer's earlier rows (0 and NULL for the first).
 
     Rows of a customer are ordered by (time, tiebreak); a same-time row with a
-    lower tiebreak counts as history.
+    lower tiebreak counts as history. ``opening`` holds the ``purchase_sums`` of
+    orders before these.
     """
     out = running_aggregates(
         orders,
         keys=[customer_col],
         order_cols=[ts_col, tiebreak_col],
         bucket=time_bucket(ts_col),
-        sums={
-            "_n_before": F.lit(1).cast("long"),
-            "_v_before": F.col(value_col).cast(_MONEY),
-        },
+        sums=purchase_sums(value_col),
         include_current=False,
+        opening=opening,
     )
     return out.withColumn("user_total_orders", F.col("_n_before").cast("long")).withColumn(
         "user_avg_order_value",
@@ -153,22 +166,23 @@ def user_history(purchased: DataFrame, items: DataFrame, customers: DataFrame) -
     )
 
 
-def seller_running_score(credited: DataFrame, include_current: bool = True) -> DataFrame:
+def seller_running_score(
+    credited: DataFrame, include_current: bool = True, opening: DataFrame | None = None
+) -> DataFrame:
     """Running mean of a seller's non-NULL review scores, ordered by (time, review_id, order_id).
 
     With ``include_current`` the row's own review counts; without it the mean
-    covers strictly earlier rows only (the warehouse feature view).
+    covers strictly earlier rows only (the warehouse feature view). ``opening``
+    holds the ``review_sums`` of reviews before these.
     """
     out = running_aggregates(
         credited,
         keys=["seller_id"],
         order_cols=["review_creation_date", "review_id", "order_id"],
         bucket=time_bucket("review_creation_date"),
-        sums={
-            "_n": F.col("review_score").isNotNull().cast("long"),
-            "_s": F.coalesce(F.col("review_score").cast("long"), F.lit(0).cast("long")),
-        },
+        sums=review_sums(),
         include_current=include_current,
+        opening=opening,
     )
     return out.withColumn(
         "seller_avg_review_score",
@@ -272,7 +286,7 @@ def customer_purchases(
     )
 
 
-def user_feature_mart(purchases: DataFrame) -> DataFrame:
+def user_feature_mart(purchases: DataFrame, opening: DataFrame | None = None) -> DataFrame:
     """At each purchase, the person's count and mean value of earlier purchases."""
     out = add_user_history(
         purchases,
@@ -280,6 +294,7 @@ def user_feature_mart(purchases: DataFrame) -> DataFrame:
         ts_col="event_timestamp",
         value_col="order_value",
         tiebreak_col="order_id",
+        opening=opening,
     )
     return out.select(
         "customer_id",
@@ -290,9 +305,9 @@ def user_feature_mart(purchases: DataFrame) -> DataFrame:
     )
 
 
-def seller_feature_mart(credited: DataFrame) -> DataFrame:
+def seller_feature_mart(credited: DataFrame, opening: DataFrame | None = None) -> DataFrame:
     """At each credited review, the mean of that seller's strictly earlier reviews."""
-    out = seller_running_score(credited, include_current=False)
+    out = seller_running_score(credited, include_current=False, opening=opening)
     return out.select(
         "seller_id",
         F.col("review_creation_date").alias("event_timestamp"),

@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DAY_SECONDS = 86400
+# Bucket of what happened before the rows at hand.
+BEFORE_ALL = -(2**62)
 
 
 def time_bucket(ts: str | Column, bucket_seconds: int = DAY_SECONDS) -> Column:
@@ -34,6 +36,7 @@ def running_aggregates(
     lasts: dict[str, Column] | None = None,
     firsts: dict[str, Column] | None = None,
     include_current: bool = True,
+    opening: DataFrame | None = None,
 ) -> DataFrame:
     """Add running sums and carried-forward values per key in a total order.
 
@@ -48,6 +51,9 @@ def running_aggregates(
       together), NULL when there is none;
     * ``firsts[name]`` is the same from the earliest such row.
 
+    ``opening`` (key columns and sums) holds what earlier rows of the keys add
+    up to, as :func:`closing_totals` gives it; the sums go on from there.
+
     Key columns must not be NULL: rows with a NULL key only see their own
     bucket.
     """
@@ -73,6 +79,9 @@ def running_aggregates(
         for n, (_, pick, _) in carried.items()
     ]
     totals = work.groupBy(*group).agg(*aggs)
+    if opening is not None:
+        earlier = opening.select(*keys, *[F.col(n).alias(f"_ts_{n}") for n in sums], F.lit(BEFORE_ALL).alias("_rb"))
+        totals = totals.unionByName(earlier, allowMissingColumns=True)
     before = Window.partitionBy(*keys).orderBy("_rb").rowsBetween(Window.unboundedPreceding, -1)
     renamed = {c: f"_rk{i}" for i, c in enumerate(group)}
     prior = totals.select(
@@ -106,6 +115,17 @@ def running_aggregates(
     return joined.select(*[F.col(c) for c in original if c not in sums and c not in carried], *outputs)
 
 
+def closing_totals(
+    df: DataFrame, keys: list[str], sums: dict[str, Column], opening: DataFrame | None = None
+) -> DataFrame:
+    """The sums per key after all rows of ``df``, for the keys in it (and in ``opening``)."""
+    totals = df.groupBy(*keys).agg(*[F.sum(expr).alias(n) for n, expr in sums.items()])
+    if opening is None:
+        return totals
+    both = totals.unionByName(opening.select(*totals.columns))
+    return both.groupBy(*keys).agg(*[F.sum(n).alias(n) for n in sums])
+
+
 def totals_before(
     rows: DataFrame,
     key: str,

@@ -5,15 +5,17 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartsight.operators import features as ops
 from cartsight.operators import orders as order_ops
+from cartsight.operators.running import closing_totals
 from cartsight.plans.orders import OrderInputs
 from cartsight.plans.sessions import build_sessions
-from cartsight.session import scratch_path
+from cartsight.session import cut_lineage, scratch_path, stored
 from cartsight.sources import tables
+from cartsight.sources.keyed import merge_keyed, read_keyed
 
 # Default end of the online snapshot and of the daily materialization.
 SNAPSHOT_END = dt.datetime(2018, 9, 1, 0, 0, 0)
@@ -80,44 +82,89 @@ def incremental_snapshot(
     raw_dir: str,
     previous_end: dt.datetime = PREVIOUS_END,
     end: dt.datetime = SNAPSHOT_END,
+    store_path: str | None = None,
 ) -> DataFrame:
-    """The snapshot at ``previous_end`` advanced with only the rows after it."""
-    views = feature_views(spark, raw_dir)
-    previous = ops.latest_snapshot(views, ts_literal(previous_end))
-    return ops.incremental_snapshot(previous, views, ts_literal(previous_end), ts_literal(end))
+    """The snapshot at ``previous_end`` advanced to ``end`` with only the rows after it."""
+    store_path = store_path or scratch_path(spark, "online-store")
+    materialize(spark, raw_dir, store_path, previous_end)
+    return materialize(spark, raw_dir, store_path, end)
 
 
-def materialize(
-    spark: SparkSession,
-    raw_dir: str,
-    store_path: str,
-    end: dt.datetime = SNAPSHOT_END,
-    views: dict[str, DataFrame] | None = None,
-) -> DataFrame:
+SNAPSHOT_SCHEMA = (
+    "view string, entity_key string, event_timestamp timestamp, features map<string,double>, "
+    "customer_id string, product_id string, seller_id string"
+)
+CUSTOMER_TOTALS = "customer_id string, _n_before long, _v_before decimal(38,2)"
+SNAPSHOT_KEYS = ["view", "entity_key"]
+SELLER_TOTALS = "seller_id string, _n long, _s long"
+
+
+def recorded_end(spark: SparkSession, store_path: str) -> dt.datetime | None:
+    """The time up to which the store's snapshot is complete."""
+    record = tables.read_json_record(spark, os.path.join(store_path, "end_time"))
+    return dt.datetime.fromisoformat(record["end"]) if record else None
+
+
+def _version(end: dt.datetime | None) -> int | None:
+    return None if end is None else int(end.replace(tzinfo=dt.timezone.utc).timestamp())
+
+
+def _add_up(
+    rows: DataFrame, store_path: str, name: str, schema: str, sums: dict[str, Column], since: dt.datetime | None, end: dt.datetime
+) -> DataFrame | None:
+    """Bring the stored totals of the keys in ``rows`` up to ``end``; returns them as they stood before."""
+    spark, path, key = rows.sparkSession, os.path.join(store_path, name), schema.split()[0]
+    opening = None
+    if since is not None:
+        held = read_keyed(spark, path, schema, [key], before=_version(since) + 1)
+        opening = cut_lineage(held.join(rows.select(key).distinct(), key, "left_semi"))
+    totals = closing_totals(rows.where(F.col(key).isNotNull()), [key], sums, opening)
+    typed = [F.col(name).cast(kind).alias(name) for name, kind in (column.split() for column in schema.split(", "))]
+    merge_keyed(totals.select(*typed), path, [key], _version(end))
+    return opening
+
+
+def materialize(spark: SparkSession, raw_dir: str, store_path: str, end: dt.datetime = SNAPSHOT_END) -> DataFrame:
     """Advance the online snapshot stored at ``store_path`` up to ``end``.
 
-    The store holds versioned snapshot tables and a record of the last end
-    time. The first run takes all history; later runs read only rows after
-    the recorded end. The snapshot is written before the end time is
-    recorded, and each is a new version, so a failed run leaves the previous
-    snapshot and end time in place. A rerun with the same end changes nothing.
+    Next to the newest features of each entity, the store keeps what every
+    customer's purchases and every seller's reviews add up to. The features of
+    new orders and reviews follow from these totals, so a run reads only orders,
+    reviews and sessions later than the recorded end; the first one reads all
+    history. The end time is recorded last: after a failed run, readers still see
+    the previous snapshot, and the next run starts from it. A run that does not
+    move the end forward changes nothing. Rows that arrive with a time before
+    the recorded end are not taken up.
     """
-    views = views or feature_views(spark, raw_dir)
-    snap_path = os.path.join(store_path, "snapshot")
-    end_path = os.path.join(store_path, "end_time")
-    record = tables.read_json_record(spark, end_path)
-    end_lit = ts_literal(end)
-    if record is None or not tables.table_exists(spark, snap_path):
-        snapshot = ops.latest_snapshot(views, end_lit)
-    else:
-        previous_end = dt.datetime.fromisoformat(record["end"])
-        if previous_end >= end:
-            return tables.read_table(spark, snap_path)
-        previous = tables.read_table(spark, snap_path)
-        snapshot = ops.incremental_snapshot(previous, views, ts_literal(previous_end), end_lit)
-    tables.write_table(snapshot, snap_path)
-    tables.write_json_record(spark, {"end": end.isoformat(sep=" ")}, end_path)
-    return tables.read_table(spark, snap_path)
+    since = recorded_end(spark, store_path)
+    if since is None or since < end:
+        inp = OrderInputs(spark, raw_dir, after=since, until=end)
+        purchases = stored(inp.customer_purchases(), "new-purchases")
+        credited = stored(inp.credited, "new-reviews")
+        customers = _add_up(purchases, store_path, "customers", CUSTOMER_TOTALS, order_ops.purchase_sums(), since, end)
+        sellers = _add_up(credited, store_path, "sellers", SELLER_TOTALS, order_ops.review_sums(), since, end)
+        sessions = stage_sessions(spark, raw_dir)
+        if since is not None:
+            sessions = sessions.where(F.col("session_ts") > ts_literal(since))
+        views = {
+            "user": order_ops.user_feature_mart(purchases, customers),
+            "product": ops.product_feature_mart(sessions),
+            "seller": order_ops.seller_feature_mart(credited, sellers),
+            "session": ops.session_feature_mart(sessions),
+        }
+        newest = stored(ops.latest_snapshot(views, ts_literal(end)), "new-features")
+        merge_keyed(newest, os.path.join(store_path, "snapshot"), SNAPSHOT_KEYS, _version(end))
+        tables.write_json_record(spark, {"end": end.isoformat(sep=" ")}, os.path.join(store_path, "end_time"))
+    return online_snapshot(spark, store_path)
+
+
+def online_snapshot(spark: SparkSession, store_path: str) -> DataFrame:
+    """The stored snapshot at its recorded end time; empty before the first run."""
+    end = recorded_end(spark, store_path)
+    if end is None:
+        return spark.createDataFrame([], SNAPSHOT_SCHEMA)
+    path = os.path.join(store_path, "snapshot")
+    return read_keyed(spark, path, SNAPSHOT_SCHEMA, SNAPSHOT_KEYS, before=_version(end) + 1)
 
 
 def feature_materialize(
@@ -130,15 +177,8 @@ def feature_materialize(
     """Daily job: refresh the marts, then materialize the snapshot up to ``end``."""
     from cartsight.plans import warehouse
 
-    refreshed = warehouse.refresh_marts(spark, raw_dir, database=database)
-    views = {
-        "user": spark.table(refreshed["fct_user_features"]),
-        "product": spark.table(refreshed["fct_product_features"]),
-        "seller": spark.table(refreshed["fct_seller_features"]),
-        "session": spark.table(refreshed["fct_session_features"]),
-    }
-    store_path = store_path or scratch_path(spark, "online-store")
-    return materialize(spark, raw_dir, store_path, end, views)
+    warehouse.refresh_marts(spark, raw_dir, database=database)
+    return materialize(spark, raw_dir, store_path or scratch_path(spark, "online-store"), end)
 
 
 def feature_expiry(spark: SparkSession, raw_dir: str, as_of: dt.datetime = SNAPSHOT_END) -> DataFrame:

@@ -2,17 +2,37 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartsight.operators import orders as ops
 from cartsight.sources import raw
 
 
 class OrderInputs:
-    """Staged order tables of one raw folder, built lazily and shared by jobs."""
+    """Staged order tables of one raw folder, built lazily and shared by jobs.
+
+    With ``after`` and ``until``, only orders purchased and reviews created in
+    (after, until] are read. Export times are text that sorts like time, so the
+    bounds reach the Parquet scan.
+    """
 
-    def __init__(self, spark: SparkSession, raw_dir: str, fmt: str = "parquet"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        raw_dir: str,
+        fmt: str = "parquet",
+        after: dt.datetime | None = None,
+        until: dt.datetime | None = None,
+    ):
         tables = raw.read_order_tables(spark, raw_dir, fmt)
+        for name, time in (("shop_orders", "order_purchase_timestamp"), ("order_reviews", "review_creation_date")):
+            if after is not None:
+                tables[name] = tables[name].where(F.col(time) > f"{after:%Y-%m-%d %H:%M:%S}")
+            if until is not None:
+                tables[name] = tables[name].where(F.col(time) <= f"{until:%Y-%m-%d %H:%M:%S}")
         self.spark = spark
         self.raw_dir = raw_dir
         self.shop_orders = tables["shop_orders"]

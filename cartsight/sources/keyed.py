@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,24 +41,24 @@ def segments(spark: SparkSession, path: str, before: int | None = None) -> list[
     return chosen
 
 
-def _newest(rows: DataFrame, key: str) -> DataFrame:
+def _newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key: that of the latest batch."""
-    others = F.struct(*[c for c in rows.columns if c != key])
-    merged = rows.groupBy(key).agg(F.max_by(others, "batch_id").alias("_row"))
-    return merged.select(*[F.col(key) if c == key else F.col(f"_row.{c}") for c in rows.columns])
+    others = F.struct(*[c for c in rows.columns if c not in keys])
+    merged = rows.groupBy(*keys).agg(F.max_by(others, "batch_id").alias("_row"))
+    return merged.select(*[F.col(c) if c in keys else F.col(f"_row.{c}") for c in rows.columns])
 
 
-def read_keyed(spark: SparkSession, path: str, schema: str, key: str, before: int | None = None) -> DataFrame:
+def read_keyed(spark: SparkSession, path: str, schema: str, keys: Sequence[str], before: int | None = None) -> DataFrame:
     """The newest row of every key; ``before`` as for :func:`segments`."""
     folders = [folder for _, folder in segments(spark, path, before)]
     schema = f"{schema}, batch_id long"
     if not folders:
         return spark.createDataFrame([], schema).drop("batch_id")
     rows = spark.read.schema(schema).parquet(*folders)
-    return (rows if len(folders) == 1 else _newest(rows, key)).drop("batch_id")
+    return (rows if len(folders) == 1 else _newest(rows, keys)).drop("batch_id")
 
 
-def merge_keyed(updates: DataFrame, path: str, key: str, batch_id: int) -> None:
+def merge_keyed(updates: DataFrame, path: str, keys: Sequence[str], batch_id: int) -> None:
     """Replace the rows of the keys in ``updates`` (one row per key), as batch ``batch_id``."""
     spark = updates.sparkSession
     rows = updates.withColumn("batch_id", F.lit(batch_id).cast("long"))
@@ -72,5 +73,5 @@ def merge_keyed(updates: DataFrame, path: str, key: str, batch_id: int) -> None:
         size, first = size + count, begin
     for held in merged:
         rows = rows.unionByName(held)
-    rows = _newest(rows, key) if merged else rows.repartition(key)
+    rows = _newest(rows, keys) if merged else rows.repartition(*keys)
     rows.write.mode("errorifexists").parquet(f"{path.rstrip('/')}/to={batch_id}-from={first}-{uuid.uuid4().hex}")

@@ -123,7 +123,7 @@ def consume(batch: DataFrame, batch_id: int, output_path: str) -> DataFrame:
     spark = batch.sparkSession
     sessions_path = os.path.join(output_path, "sessions")
     batch = batch.persist()
-    known = read_keyed(spark, sessions_path, SNAPSHOT_SCHEMA, "session_id", before=batch_id)
+    known = read_keyed(spark, sessions_path, SNAPSHOT_SCHEMA, ["session_id"], before=batch_id)
     touched = decode_events(batch).select("session_id").distinct()
     carried = cut_lineage(known.join(touched, "session_id", "left_semi"))
     written = tables.write_batch(judged_messages(batch, carried), os.path.join(output_path, "messages"), batch_id)
@@ -131,7 +131,7 @@ def consume(batch: DataFrame, batch_id: int, output_path: str) -> DataFrame:
     judged = spark.read.schema(MESSAGE_SCHEMA).parquet(written)
     rejected = judged.where("not valid").select("msg_offset", "msg_key", "published_at", "reason")
     tables.write_batch(rejected, os.path.join(output_path, "quarantine"), batch_id)
-    merge_keyed(session_updates(judged), sessions_path, "session_id", batch_id)
+    merge_keyed(session_updates(judged), sessions_path, ["session_id"], batch_id)
     return judged
 
 
@@ -167,5 +167,5 @@ def read_quarantine(spark: SparkSession, output_path: str) -> DataFrame:
 
 def read_snapshot(spark: SparkSession, output_path: str) -> DataFrame:
     """The online session snapshot: the features of each session after its latest valid message."""
-    sessions = read_keyed(spark, os.path.join(output_path, "sessions"), SNAPSHOT_SCHEMA, "session_id")
+    sessions = read_keyed(spark, os.path.join(output_path, "sessions"), SNAPSHOT_SCHEMA, ["session_id"])
     return sessions.where(F.col("last_msg_offset").isNotNull())

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import tempfile
+
+import pytest
 from pyspark.sql import functions as F
 
 from cartsight.operators import features as ops
 from cartsight.plans import features as plans
+from cartsight.session import cut_lineage
 from conftest import ts
 
 SPINE = "session_id string, customer_id string, product_id string, seller_id string, event_timestamp timestamp, purchased_within_session int"
@@ -52,6 +57,35 @@ def test_missing_column_fails(spark):
         raise AssertionError("expected a failure")
 
 
+def _rows(snapshot):
+    return sorted((r.view, r.entity_key, r.event_timestamp, sorted(r.features.items(), key=str)) for r in snapshot.collect())
+
+
+def test_a_second_run_needs_only_newer_rows(spark, data_dir, monkeypatch):
+    """The second run sees no order, review or session that the first one has taken up."""
+    raw, newer = f"{data_dir}/sf0.001", tempfile.mkdtemp(prefix="newer-")
+    store, other = tempfile.mkdtemp(prefix="store-"), tempfile.mkdtemp(prefix="store-")
+    sessions = cut_lineage(plans.stage_sessions(spark, raw))
+    first, last = dt.datetime(2018, 3, 1), dt.datetime(2018, 9, 1)
+    for name, time in {"shop_orders": "order_purchase_timestamp", "order_reviews": "review_creation_date"}.items():
+        rows = spark.read.parquet(f"{raw}/{name}.parquet")
+        rows.where(F.col(time) > "2018-03-01 00:00:00").write.parquet(f"{newer}/{name}.parquet")
+    for name in ("order_lines", "shoppers"):
+        spark.read.parquet(f"{raw}/{name}.parquet").write.parquet(f"{newer}/{name}.parquet")
+    monkeypatch.setattr(plans, "stage_sessions", lambda spark, folder: sessions)
+    full = _rows(plans.materialize(spark, raw, other, last))
+    early = _rows(plans.materialize(spark, raw, store, first))
+    monkeypatch.setattr(plans, "stage_sessions", lambda spark, folder: sessions.where("session_ts > '2018-03-01'"))
+    with monkeypatch.context() as broken:  # a run that fails at its last step leaves the snapshot as it was
+        broken.setattr(plans.tables, "write_json_record", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            plans.materialize(spark, newer, store, dt.datetime(2018, 7, 1))
+    assert _rows(plans.online_snapshot(spark, store)) == early != full
+    assert _rows(plans.materialize(spark, newer, store, last)) == full
+    assert plans.recorded_end(spark, store) == last
+    assert _rows(plans.materialize(spark, newer, store, first)) == full
+
+
 def test_incremental_equals_full(spark, data_dir):
     raw = f"{data_dir}/sf0.01"
     full = plans.latest_snapshot(spark, raw)

@@ -150,11 +150,11 @@ def test_keyed_table_keeps_one_row_a_key(spark):
     for batch_id in range(12):
         rows = {f"k{rng.randrange(40)}": batch_id * 100 + i for i in range(rng.choice([1, 5, 30]))}
         for _ in range(2 if batch_id % 5 == 0 else 1):  # every fifth batch is repeated
-            keyed.merge_keyed(spark.createDataFrame(list(rows.items()), "k string, v int"), path, "k", batch_id)
-        before = keyed.read_keyed(spark, path, "k string, v int", "k", before=batch_id)
+            keyed.merge_keyed(spark.createDataFrame(list(rows.items()), "k string, v int"), path, ["k"], batch_id)
+        before = keyed.read_keyed(spark, path, "k string, v int", ["k"], before=batch_id)
         assert dict(map(tuple, before.collect())) == expected
         expected = expected | rows
-        now = keyed.read_keyed(spark, path, "k string, v int", "k")
+        now = keyed.read_keyed(spark, path, "k string, v int", ["k"])
         assert sorted(map(tuple, now.collect())) == sorted(expected.items())
         folders = [folder for _, folder in keyed.segments(spark, path)]
         assert spark.read.parquet(*folders).count() < 2 * len(expected)
