@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from cartsight.operators import events as ops
 from cartsight.operators import ordering
+from cartsight.functions.temporal import parse_event_time as event_instant
 from cartsight.operators.click_sessions import click_sessions, session_outcomes
+from cartsight.operators.sessions import session_lookup
 from cartsight.plans.orders import OrderInputs
 from cartsight.plans.sessions import build_sessions
-from cartsight.session import scratch_path, stored
+from cartsight.session import cut_lineage, scratch_path, stored
 from cartsight.sources import raw, tables
 from cartsight.streaming import sessions as stream
 
@@ -214,6 +216,28 @@ def event_replay(
     ).select("sequence", "key", "event_index", "value")
 
 
+def topic_messages(spark: SparkSession, path: str) -> DataFrame:
+    """A published topic folder as click messages, offsets in the order of positions."""
+    topic = spark.read.parquet(path).withColumnRenamed("key", "msg_key")
+    return topic.select(
+        F.col("position").alias("msg_offset"),
+        F.lit(0).alias("msg_partition"),
+        "msg_key",
+        "value",
+        event_instant(F.get_json_object("value", "$.event_ts")).alias("published_at"),
+    )
+
+
+def publish_session(
+    spark: SparkSession, raw_dir: str, path: str, session_id: str | None = None, session_table: str | None = None
+) -> DataFrame:
+    """Publish the events of one session, the newest by default; returns its row of the session table."""
+    sessions = build_sessions(spark, raw_dir, output_path=session_table)
+    chosen = cut_lineage(session_lookup(sessions, session_id))
+    publish(ops.event_messages(ops.session_events(chosen)), path)
+    return chosen
+
+
 # Reference SQL (DuckDB dialect) over click_messages registered as a view:
 # an independent statement of each message's verdict and first reason.
 VALIDATE_EVENTS_SQL = r"""

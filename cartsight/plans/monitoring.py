@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -111,6 +113,7 @@ def drift_monitor(
     fail_on_drift: bool = False,
     report_path: str | None = None,
     warehouse_source: bool = False,
+    until: dt.datetime | None = None,
 ) -> DataFrame:
     """Drift job on session features, choosing reference and current by precedence.
 
@@ -118,13 +121,14 @@ def drift_monitor(
     time split when asked or when there is no baseline ('parquet_time_split');
     else the saved baseline against all sessions ('parquet_vs_reference').
     The sessions are those of the session table, or with ``warehouse_source``
-    those of the training frame joined from the feature views. The report is
-    written before any failure on drift.
+    those of the training frame joined from the feature views; ``until`` leaves
+    later ones out. The report is written before any failure on drift.
     """
-    from cartsight.plans.features import dedupe_keep_last
+    from cartsight.plans.features import dedupe_keep_last, ts_literal
 
     def sessions() -> DataFrame:
-        return dedupe_keep_last(spark, raw_dir) if warehouse_source else build_sessions(spark, raw_dir)
+        rows = dedupe_keep_last(spark, raw_dir) if warehouse_source else build_sessions(spark, raw_dir)
+        return rows if until is None else rows.where(F.col("session_ts") <= ts_literal(until))
 
     have_baseline = baseline is not None and tables.table_exists(spark, baseline)
     if current_table is not None:
@@ -157,7 +161,6 @@ def drift_monitor(
 
 def report_sink(spark: SparkSession, raw_dir: str, base: str | None = None) -> DataFrame:
     """Write one run's dataset, params, metrics and drift (JSON) and importance (CSV)."""
-    import datetime as dt
     import uuid
 
     from cartsight.operators.sessions import dataset_summary

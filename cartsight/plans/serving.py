@@ -110,6 +110,46 @@ def score_sessions(
     return spark.read.parquet(written).drop("scored_at")
 
 
+def publish_and_score_session(
+    spark: SparkSession,
+    raw_dir: str,
+    session_id: str | None = None,
+    session_table: str | None = None,
+    topic: str | None = None,
+    serving_dir: str | None = None,
+) -> DataFrame:
+    """Send one session through the click topic, then score it at the time of its last event.
+
+    The newest session is taken unless an id is given; an unknown id is an error.
+    """
+    from cartsight.plans import events
+    from cartsight.plans.features import feature_views
+
+    topic = topic or scratch_path(spark, "session-topic")
+    events.publish_session(spark, raw_dir, topic, session_id, session_table)
+    messages = events.topic_messages(spark, topic)
+    consumed = scratch_path(spark, "session-consumer")
+    events.stream.consume(messages, 0, consumed)
+    live = events.stream.read_snapshot(spark, consumed).withColumn("published_at", F.col("event_timestamp"))
+    ids = ["session_id", *ops.ID_NAMES]
+    request = live.select(
+        F.lit(1).cast("long").alias("request_id"),
+        F.col("event_timestamp").alias("received_at"),
+        *ids,
+        F.lit(None).cast("map<string,double>").alias("features"),
+    )
+    known = ops.session_snapshot_asof(request, live.withColumnRenamed("last_msg_offset", "msg_offset"))
+    scored = ops.score_requests(known, feature_views(spark, raw_dir), _scorer(spark, raw_dir, serving_dir))
+    return scored.select(
+        *ids,
+        F.lit(messages.count()).alias("events_published"),
+        "features",
+        "conversion_probability",
+        "will_purchase",
+        "source",
+    )
+
+
 def served_calibration(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Observed purchase rate per bucket of served probability."""
     rows = served_prediction_labels(spark, raw_dir).where(F.col("score").isNotNull())

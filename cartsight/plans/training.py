@@ -159,12 +159,12 @@ def gate(report: DataFrame, threshold: float = ops.PROMOTION_AUC) -> DataFrame:
     )
 
 
-def release(spark: SparkSession, bundle: str, report: DataFrame, serving_dir: str) -> bool:
-    """Put a bundle in service if its metrics pass the gate; else the previous one stays."""
-    try:
-        gate(report)
-    except RuntimeError as failure:
-        log.warning("model not released: %s", failure)
+def release(
+    spark: SparkSession, bundle: str, test_auc: float | None, serving_dir: str, threshold: float = ops.PROMOTION_AUC
+) -> bool:
+    """Put a bundle in service if its test ROC AUC passes the gate; else the previous one stays."""
+    if test_auc is None or test_auc < threshold:
+        log.warning("model not released: test roc_auc %s below %s", test_auc, threshold)
         return False
     tables.write_json_record(spark, {"bundle": bundle}, serving_dir)
     return True
@@ -180,9 +180,12 @@ def run_training(
     importance: bool = True,
     warehouse_source: bool = False,
     max_trees: int = ops.MAX_TREES,
+    until: dt.datetime | None = None,
 ) -> tuple[str, DataFrame]:
     """Training job; writes bundle, params, metrics, importance and drift baseline.
 
+    With ``until``, only sessions up to that time are used.
+
     Returns the path of the bundle and the model's evaluation rows.
     """
     from cartsight.plans import features as feature_plans
@@ -197,6 +200,8 @@ def run_training(
         )
     else:
         frame = build_sessions(spark, raw_dir, rebuild=rebuild)
+    if until is not None:
+        frame = frame.where(F.col("session_ts") <= feature_plans.ts_literal(until))
     sessions = cut_lineage(ordering.time_split(frame, test_fraction))
     model = ops.train_classifier(sessions.where(F.col("split") == "train"), seed, max_trees)
     report = evaluate(model, sessions)
@@ -223,50 +228,13 @@ def model_training(spark: SparkSession, raw_dir: str) -> DataFrame:
     return report
 
 
-def daily_retraining(
-    spark: SparkSession,
-    raw_dir: str,
-    serving_dir: str | None = None,
-    fail_on_drift: bool = False,
-    retries: int = 1,
-) -> DataFrame:
-    """Daily job: marts, materialize, drift, train, gate; publish only on a pass.
-
-    Each step is retried once; a failed step stops the rest. The model in
-    service in ``serving_dir`` is replaced only when the gate passes.
-    """
-    from cartsight.plans import features as feature_plans
-    from cartsight.plans import monitoring, warehouse
-
-    serving_dir = serving_dir or scratch_path(spark, "serving")
-
-    def step(fn, *args, **kwargs):
-        for attempt in range(retries + 1):
-            try:
-                return fn(*args, **kwargs)
-            except Exception:
-                if attempt == retries:
-                    raise
-                log.warning("step %s failed, retrying", getattr(fn, "__name__", fn))
-
-    step(warehouse.feature_marts_refresh, spark, raw_dir)
-    step(feature_plans.feature_materialize, spark, raw_dir)
-    drift = step(monitoring.drift_monitor, spark, raw_dir, fail_on_drift=fail_on_drift).first()
-    bundle, report = step(run_training, spark, raw_dir, scratch_path(spark, "daily-training"))
-    test = report.where(F.col("split") == "test").first()
-    promoted = release(spark, bundle, report, serving_dir)
-    return spark.createDataFrame(
-        [(bool(drift["dataset_drift"]), test["roc_auc"], test["n_rows"], promoted)],
-        "dataset_drift boolean, test_roc_auc double, n_test long, promoted boolean",
-    )
-
-
 def model_release_review(spark: SparkSession, raw_dir: str, serving_dir: str | None = None) -> DataFrame:
     """Retrain, then compare the model now in service with the predictions served at the time.
 
     Both are judged on the logged predictions whose request the model in service can score.
     """
     from cartsight.plans import serving
+    from cartsight.plans.daily import daily_retraining
 
     serving_dir = serving_dir or scratch_path(spark, "serving")
     daily_retraining(spark, raw_dir, serving_dir)

@@ -52,15 +52,16 @@ def warehouse_load(
 
 
 def refresh_marts(
-    spark: SparkSession, raw_dir: str, database: str | None = None
+    spark: SparkSession, raw_dir: str, database: str | None = None, rebuild: bool = True
 ) -> dict[str, str]:
     """Publish staging views and feature mart tables; returns relation -> table name.
 
-    The warehouse raw tables are loaded anew from ``raw_dir`` each time, and the
+    The warehouse raw tables are loaded anew from ``raw_dir`` each time, with the
+    session table built anew unless ``rebuild`` is false, and the
     staging views are defined over them. Mart tables are reloaded in place, so a rerun replaces them.
     """
     raw_db = _database(spark, database or RAW_DB)
-    warehouse_load(spark, raw_dir, rebuild=True, database=raw_db)
+    warehouse_load(spark, raw_dir, rebuild=rebuild, database=raw_db)
     marts_db = _database(spark, MARTS_DB)
     src = {n: spark.table(f"{raw_db}.{n}") for n in ORDER_TABLES + ["sessions"]}
     staged = {

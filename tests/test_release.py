@@ -22,11 +22,6 @@ def sessions(spark):
     return rows.withColumn(LABEL_COLUMN, (F.coalesce("session_page_views", F.lit(0)) > 7).cast("int"))
 
 
-def report(spark, auc):
-    values = [("test", 120, auc, *[0.5] * 7, 480, 120, len(FEATURE_COLUMNS))]
-    return spark.createDataFrame(values, training.EVALUATION_SCHEMA)
-
-
 def test_only_a_model_that_passes_goes_into_service(spark, sessions, tmp_path):
     in_service = str(tmp_path / "serving")
     model = ops.train_classifier(sessions.where("split = 'train'"), max_trees=3)
@@ -34,9 +29,9 @@ def test_only_a_model_that_passes_goes_into_service(spark, sessions, tmp_path):
         ops.save_bundle(model, str(tmp_path / name), training.bundle_metrics(training.evaluate(model, sessions)))
     with pytest.raises(FileNotFoundError):
         training.serving_model(spark, "unused", in_service)
-    assert not training.release(spark, str(tmp_path / "first"), report(spark, None), in_service)
-    assert training.release(spark, str(tmp_path / "first"), report(spark, 0.65), in_service)
-    assert not training.release(spark, str(tmp_path / "second"), report(spark, 0.64), in_service)
+    assert not training.release(spark, str(tmp_path / "first"), None, in_service)
+    assert training.release(spark, str(tmp_path / "first"), 0.65, in_service)
+    assert not training.release(spark, str(tmp_path / "second"), 0.64, in_service)
     assert training.tables.read_json_record(spark, in_service)["bundle"] == str(tmp_path / "first")
 
     loaded, meta = ops.load_bundle(str(tmp_path / "first"))
