@@ -9,13 +9,14 @@ given time (the online snapshot).
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartsight.operators.ordering import latest_n
 from cartsight.operators.running import running_aggregates, time_bucket
-from cartsight.session import cut_lineage
+from cartsight.session import stored
 from cartsight.schemas import (
     FEATURE_COLUMNS,
     LABEL_COLUMN,
@@ -190,6 +191,56 @@ def asof_attach(
     )
 
 
+def asof_views(
+    left: DataFrame, left_ts: str, views: dict[str, DataFrame], specs: dict[str, FeatureView] | None = None
+) -> DataFrame:
+    """Attach to each left row the newest row at or before its time of every view, as ``_m_<view>``.
+
+    Each match is what :func:`asof_attach` gives for that view. All views are
+    scanned at once: a left row goes into the scan once per view, as no more than
+    its number, key and time, and its matches are gathered by that number.
+    """
+    specs = specs or {name: default_view(name) for name in views}
+    # Written once, so that the number of a row stays the same wherever it is read.
+    left = stored(left.withColumn("_row", F.monotonically_increasing_id()), "asof-rows")
+    names = {name: f"_m_{name}" for name in views}
+    empty = F.lit(None).cast("string")
+    history = []
+    for name, rows in views.items():
+        spec = specs[name]
+        first, second = [*map(F.col, spec.tiebreakers), empty, empty][:2]
+        history.append(
+            rows.where(F.col(spec.key).isNotNull() & F.col(spec.ts).isNotNull()).select(
+                F.lit(name).alias("_view"),
+                F.col(spec.key).cast("string").alias("_key"),
+                F.col(spec.ts).alias("_ts"),
+                F.lit(0).alias("_side"),
+                first.cast("string").alias("_tb1"),
+                second.cast("string").alias("_tb2"),
+                F.struct(F.col(spec.ts).alias("ts"), *spec.features).alias(names[name]),
+            )
+        )
+    keys = F.array(*[F.struct(F.lit(n).alias("_view"), F.col(specs[n].key).cast("string").alias("_key")) for n in views])
+    asked = (
+        left.select("_row", F.col(left_ts).alias("_ts"), F.lit(1).alias("_side"), F.inline(keys))
+        .where(F.col("_key").isNotNull())
+    )
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [*history, asked])
+    scanned = running_aggregates(
+        rows.select(*[c for c in rows.columns if c not in names.values()], F.struct(*names.values()).alias("_found")),
+        keys=["_view", "_key"],
+        order_cols=["_ts", "_side", "_tb1", "_tb2"],
+        bucket=time_bucket("_ts"),
+        lasts={"_match": F.when(F.col("_side") == 0, F.col("_found"))},
+    )
+    matches = scanned.where(F.col("_side") == 1).select("_row", "_match.*")
+    given = left.select("_row", F.struct(*[c for c in left.columns if c != "_row"]).alias("_left"))
+    gathered = given.unionByName(matches, allowMissingColumns=True).groupBy("_row")
+    return gathered.agg(
+        *[F.any_value(c, F.lit(True)).alias(c) for c in ("_left", *names.values())]
+    ).select("_left.*", *names.values())
+
+
 def within_ttl(match: str, at: str | Column, ttl_seconds: int) -> Column:
     """True when the matched row's time lies in [at - ttl, at]."""
     at_c = F.col(at) if isinstance(at, str) else at
@@ -223,14 +274,7 @@ def point_in_time_join(
     if missing:
         raise ValueError(f"point-in-time join is missing columns: {', '.join(missing)}")
 
-    frame = spine
-    for name, rows in views.items():
-        spec = specs[name]
-        # Each pass is written once, so the next pass plans and reads a short lineage.
-        frame = cut_lineage(
-            asof_attach(frame, spec.key, "event_timestamp", "session_id", rows, spec, f"_m_{name}")
-        )
-    out = frame
+    out = asof_views(spine, "event_timestamp", views, specs)
     features = []
     for name in views:
         spec = specs[name]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartsight.operators import traffic
-from cartsight.operators.features import asof_attach, default_view, within_ttl
+from cartsight.operators.features import asof_views, default_view, within_ttl
 from cartsight.operators.scoring import feature_map
 from cartsight.schemas import FEATURE_COLUMNS, SERVE_LOG_SCHEMA, VIEW_FEATURES
 from cartsight.session import scratch_path, stored
@@ -75,11 +75,9 @@ def request_rates_stream(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def score_live_batch(batch: DataFrame, views: dict[str, DataFrame], scorer) -> DataFrame:
     """Score one micro-batch of session feature rows against the static feature views."""
-    frame = batch.where(F.col("valid")).withColumn("_rid", F.col("msg_offset").cast("string"))
-    for name in ("user", "product", "seller"):
-        spec = default_view(name)
-        history = views[name].join(batch.select(spec.key).distinct(), spec.key, "left_semi")
-        frame = asof_attach(frame, spec.key, "event_timestamp", "_rid", history, spec, f"_m_{name}")
+    keys = {name: default_view(name).key for name in ("user", "product", "seller")}
+    history = {name: views[name].join(batch.select(key).distinct(), key, "left_semi") for name, key in keys.items()}
+    frame = asof_views(batch.where(F.col("valid")), "event_timestamp", history)
     cols = []
     for name in ("user", "product", "seller"):
         spec = default_view(name)

@@ -97,3 +97,20 @@ def test_incremental_equals_full(spark, data_dir):
 
     assert norm(full).exceptAll(norm(inc)).count() == 0
     assert norm(inc).exceptAll(norm(full)).count() == 0
+
+
+def test_one_scan_matches_each_view_alone(spark, data_dir):
+    raw = f"{data_dir}/sf0.001"
+    views = {name: cut_lineage(rows) for name, rows in plans.feature_views(spark, raw).items()}
+    spine = plans.stage_sessions(spark, raw).withColumnRenamed("session_ts", "event_timestamp")
+    spine = spine.select("session_id", "customer_id", "product_id", "seller_id", "event_timestamp")
+    odd = spine.limit(3).withColumns({"customer_id": F.lit(None).cast("string"), "seller_id": F.lit("nobody")})
+    spine = cut_lineage(spine.unionByName(odd).unionByName(odd).unionByName(odd.select("session_id", *[
+        F.lit(None).cast(spine.schema[c].dataType).alias(c) for c in spine.columns[1:]
+    ])))
+    together = ops.asof_views(spine, "event_timestamp", views)
+    alone = spine
+    for name, rows in views.items():
+        spec = ops.default_view(name)
+        alone = cut_lineage(ops.asof_attach(alone, spec.key, "event_timestamp", "session_id", rows, spec, f"_m_{name}"))
+    assert sorted(map(str, together.collect())) == sorted(map(str, alone.collect()))
