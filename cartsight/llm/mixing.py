@@ -1,11 +1,10 @@
 """Mixing: how often to use each document so that domains reach target weights.
 
 Documents belong to domains softly: a classifier fitted on a labelled table
-gives each its posterior. Nonnegative least squares then finds the rates,
-copies to expect per document, that are nearest to 1 while the expected tokens
-per domain match the targets. Such a rate depends on the document's shares and
-one number per domain. Newton steps find these few numbers from sums over all
-documents, so rates stay with their rows.
+gives each its posterior. Projected gradient steps then fit the rates, copies to
+expect per document, by nonnegative least squares, until the expected tokens per
+domain match the targets. A step needs sums over all documents and gives one
+number per domain, so rates stay with their rows.
 """
 
 from __future__ import annotations
@@ -28,11 +27,15 @@ TRAINING_ROWS = 20_000
 WORD_FEATURES = 1 << 15
 #: The fit ends once every domain's tokens are this close to its target, as a part of all target tokens.
 CLOSE = 1e-4
-#: Weight of the domains' numbers in the fit, which keeps them finite where domains cannot be told apart.
+#: Part of a domain's size added to its curvature, which keeps steps finite where domains cannot be told apart.
 RIDGE = 1e-3
+#: Shortest part of a step that is tried before the fit counts as done.
+SHORTEST = 1e-3
+#: What full membership of an unwanted domain takes off a rate.
+UNWANTED = 3.0
 
-#: How often the tokens of a scarce domain are used at most; more repeats teach a model little.
-MOST_USES = 4
+#: How often the tokens of a scarce domain are used by default; more repeats teach a model little.
+MOST_USES = 4.0
 
 #: Domains by quality and toxicity labels, and their share of tokens in the training mixture.
 TARGETS = {"useful": 0.95, "poor": 0.05, "toxic": 0.0}
@@ -86,73 +89,83 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, targets: dict[str, f
     return found.select("doc_id", tokens, F.array(*shares).alias("shares"))
 
 
-def fit_rates(members: DataFrame, targets: list[float]) -> DataFrame:
+def fit_rates(members: DataFrame, targets: list[float], most_uses: float | None = MOST_USES) -> DataFrame:
     """Add ``rate`` to ``members`` (tokens, shares): copies to expect of each row, 0 or more.
 
     ``targets`` are weights in the order of ``shares``. The domain of the largest
-    weight is used once, whole; scarcer ones repeat up to ``MOST_USES`` times to
-    reach their weight, and fall short of it beyond that. Documents that belong
-    to unwanted domains by a third or more are hardly used or not at all. The
-    log tells how far each domain ends from its target.
+    weight is used once, whole; scarcer ones repeat up to ``most_uses`` times to
+    reach their weight, or as often as it takes if that is None. Documents that
+    belong to unwanted domains by a third or more are hardly used or not at all.
+
+    Rates start at 1 and follow the gradient of the squared gaps between tokens
+    held and wanted. A step changes a row by its shares times one number per
+    domain, and no rate goes below 0. The log tells how far each domain ends from
+    its target.
     """
     n = range(len(targets))
     pairs = [(i, j) for i in n for j in n if i <= j]
     share = [F.get("shares", i) for i in n]
     sizes = np.array([x or 0.0 for x in members.agg(*(F.sum(F.col("tokens") * s) for s in share)).first()])
-    most = MOST_USES - 1.0
     fitted = np.array([t > 0 for t in targets]) & (sizes > 0)
     weight, size = max(((targets[i], sizes[i]) for i in n if fitted[i]), default=(1.0, 0.0))
     wanted = np.array(targets) * size / weight
+    if most_uses is not None:
+        wanted = np.minimum(wanted, most_uses * sizes)
 
-    def rate(pull: np.ndarray) -> Column:
-        return F.greatest(F.lit(0.0), sum((s * F.lit(float(p)) for s, p in zip(share, pull, strict=True)), F.lit(1.0)))
-
-    def state(pull: np.ndarray) -> tuple[float, np.ndarray, np.ndarray, np.ndarray]:
-        """Loss, tokens per domain, and the loss's first and second derivatives."""
-        rated = members.select("tokens", "shares", rate(pull).alias("rate"))
-        used = F.when(F.col("rate") > 0, F.col("tokens")).otherwise(0)
-        sums = [F.sum(F.col("tokens") * F.col("rate") * x) for x in [F.col("rate"), *share]]
-        sums += [F.sum(used * share[i] * share[j]) for i, j in pairs]
-        squares, *found = [x or 0.0 for x in rated.agg(*sums).first()]
-        held, curve = np.array(found[: len(n)]), np.diag(RIDGE * sizes)
+    def rate(steps: list[np.ndarray]) -> Column:
+        moves = F.array(*[F.array(*[F.lit(float(x)) for x in step]) for step in steps])
+
+        def moved(rate: Column, step: Column) -> Column:
+            return F.greatest(F.lit(0.0), sum((share[i] * F.get(step, i) for i in n), rate))
+
+        return F.aggregate(moves, F.lit(1.0), moved)
+
+    def state(steps: list[np.ndarray]) -> tuple[float, np.ndarray, np.ndarray]:
+        """Squared gaps, gap of each domain, and how tokens answer to a step."""
+        rated = members.select("tokens", "shares", rate(steps).alias("rate"))
+        moving = F.when(F.col("rate") > 0, F.col("tokens")).otherwise(0)
+        sums = [F.sum(F.col("tokens") * F.col("rate") * s) for s in share]
+        sums += [F.sum(moving * share[i] * share[j]) for i, j in pairs]
+        found = [x or 0.0 for x in rated.agg(*sums).first()]
+        gap, curve = np.where(fitted, wanted - found[: len(n)], 0.0), np.diag(RIDGE * sizes)
         for (i, j), x in zip(pairs, found[len(n) :], strict=True):
             curve[i, j] += x
             curve[j, i] = curve[i, j]
-        loss = squares / 2 + RIDGE / 2 * (sizes * pull**2).sum() - wanted @ pull
-        return loss, held, held + RIDGE * sizes * pull - wanted, curve
+        return float((gap[fitted] ** 2 / sizes[fitted]).sum()), gap, curve
 
-    pull = np.where(np.array(targets) > 0, 0.0, -most)
-    loss, held, slope, curve = state(pull)
+    steps = [np.where(np.array(targets) > 0, 0.0, -UNWANTED)]
+    loss, gap, curve = state(steps)
     part = 1.0
-    while part > 1e-3:
-        free = fitted & ~((pull >= most) & (slope < 0))
-        if np.abs(slope[free]).max(initial=0.0) <= CLOSE * wanted.sum():
-            break
+    while np.abs(gap).max(initial=0.0) > CLOSE * wanted.sum() and part > SHORTEST:
+        # The curvature scales the gradient, so that domains of all sizes close their gaps alike.
         step = np.zeros(len(n))
-        step[free] = -np.linalg.solve(curve[np.ix_(free, free)], slope[free])
+        step[fitted] = np.linalg.solve(curve[np.ix_(fitted, fitted)], gap[fitted])
         part = 1.0
-        while part > 1e-3:
-            tried = np.where(free, np.minimum(pull + part * step, most), pull)
-            after = state(tried)
-            if after[0] < loss:
-                pull, (loss, held, slope, curve) = tried, after
+        while part > SHORTEST:
+            after = state([*steps, part * step])
+            if after[0] < (1 - part * CLOSE) * loss:
+                steps.append(part * step)
+                loss, gap, curve = after
                 break
-            part /= 2
-    log.info("tokens by domain: %s, wanted: %s", held.round().tolist(), wanted.round().tolist())
-    return members.withColumn("rate", rate(pull))
+            part /= 4
+    log.info("gap to the wanted tokens by domain: %s of %s", gap.round().tolist(), wanted.round().tolist())
+    return members.withColumn("rate", rate(steps))
 
 
-def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> DataFrame:
+def mixing_rates(
+    docs: DataFrame, labelled: DataFrame, targets: dict[str, float], most_uses: float | None = MOST_USES
+) -> DataFrame:
     """(doc_id, tokens, shares, rate) for every row of ``docs`` (doc_id, text).
 
     ``tokens`` counts words; null and empty texts have none and still get a
     rate. ``shares`` maps each domain to its posterior. Repeated rows each count.
-    No rows give no rows; other columns are ignored.
+    No rows give no rows; other columns are ignored. ``most_uses`` is as for
+    :func:`fit_rates`.
     """
     domains = sorted(targets)
     members = stored(domain_posteriors(docs, labelled, targets), "domains")
     names = F.array(*map(F.lit, domains))
-    rated = fit_rates(members, [targets[d] for d in domains])
+    rated = fit_rates(members, [targets[d] for d in domains], most_uses)
     return rated.select("doc_id", "tokens", F.map_from_arrays(names, "shares").alias("shares"), "rate")
 
 
