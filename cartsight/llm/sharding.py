@@ -22,8 +22,6 @@ RANGES = 1024
 SAMPLE = 16 * RANGES
 #: Low bits of a key come from the document id, the others from the text.
 ID_BITS = (1 << 24) - 1
-#: Copies of a text are kept in one shard up to this part of a shard's bytes.
-WHOLE_GROUP = 0.02
 
 
 def splitters(sample: list[int], ranges: int = RANGES) -> list[int]:
@@ -56,7 +54,8 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     ``size`` is the UTF-8 bytes of the text plus 1; a null text has no bytes.
     Shards hold nearly equal sums of it. ``slot`` counts from 0 within a shard
     without gaps. Equal texts are neighbours and share a shard, unless a
-    shard's edge falls into a group that is large for one shard. Repeated rows
+    shard's edge falls into a group that overfills a range and is more than
+    twice as large as the largest document. Repeated rows
     get a slot each. No rows give no rows; other columns are ignored.
     """
     text = F.coalesce("text", F.lit(""))
@@ -70,7 +69,7 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
         ),
         "keys",
     )
-    total = rows.agg(F.sum("size")).first()[0] or 1
+    total, largest = (x or 1 for x in rows.agg(F.sum("size"), F.max("size")).first())
     chance = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1 << 30)) / float(1 << 30)
     sample = [r[0] for r in rows.where(chance < F.col("size") * (SAMPLE / total)).select("key").collect()]
     rows = rows.withColumn("range", _range_of(F.col("key"), splitters(sample)))
@@ -83,11 +82,14 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     ordered = Window.partitionBy("range").orderBy("key", "doc_id")
     group = Window.partitionBy("range", F.col("key").bitwiseAND(F.lit(~ID_BITS)))
     before = F.get(first_byte, F.col("range")) + F.sum("size").over(ordered.rowsBetween(Window.unboundedPreceding, 0))
-    whole = F.sum("size").over(group) <= WHOLE_GROUP * total / shards
+    # A group goes where its middle lies. So it moves a shard's edge by half its bytes, which is no more
+    # than the largest document or half a range.
+    held = F.sum("size").over(group)
+    whole = held <= max(2 * largest, total / RANGES)
     placed = stored(
         rows.withColumn("nth", F.get(first_row, F.col("range")) + F.row_number().over(ordered) - 1)
         .withColumn("before", before - F.col("size"))
-        .withColumn("at", F.when(whole, F.min("before").over(group)).otherwise(F.col("before")))
+        .withColumn("at", F.when(whole, F.min("before").over(group) + held / 2).otherwise(F.col("before")))
         .select(
             "doc_id", "size", "text_crc32", "nth", F.floor(F.col("at") * shards / total).cast("int").alias("shard")
         ),
