@@ -25,7 +25,7 @@ functions apply one after the other. Batch jobs and the stream share this fold.
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -39,7 +39,7 @@ from cartsight.schemas import EVENT_TYPES, EVENT_VALUE_SCHEMA
 OFFSET_BUCKET = 100_000
 # Stands for everything a session did before the messages at hand; real offsets are not negative.
 BEFORE_ALL = -1
-EVENT_COLUMNS = ["msg_offset", "session_id", "event_type", "event_timestamp", "msg_key", "published_at", "open_offset"]
+EVENT_COLUMNS = ["msg_offset", "session_id", "event_type", "event_timestamp", "open_offset"]
 
 FEATURE_OUTPUT = [
     "msg_offset",
@@ -180,13 +180,14 @@ def _gap_minutes(ts: Column, prev_ts: Column) -> Column:
     return F.coalesce(F.greatest(micros.cast("double") / F.lit(60_000_000.0), F.lit(0.0)), F.lit(0.0))
 
 
-def _contributions(validated: DataFrame) -> DataFrame:
+def _contributions(validated: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Valid messages with what each adds to its session's running totals."""
     kind = F.col("event_type")
     price = F.coalesce(F.nanvl("price", F.lit(0.0)), F.lit(0.0))
     is_add, is_check = kind == "add_to_cart", kind.isin("checkout_start", "purchase")
     return validated.where("valid").select(
         *EVENT_COLUMNS,
+        *keep,
         F.col("open_customer_id").alias("customer_id"),
         F.col("open_product_id").alias("product_id"),
         F.col("open_seller_id").alias("seller_id"),
@@ -207,8 +208,6 @@ def _carried_contributions(carried: DataFrame) -> DataFrame:
         "session_id",
         F.lit(None).cast("string").alias("event_type"),
         "event_timestamp",
-        F.lit(None).cast("string").alias("msg_key"),
-        F.lit(None).cast("timestamp").alias("published_at"),
         F.lit(BEFORE_ALL).cast("long").alias("open_offset"),
         "customer_id",
         "product_id",
@@ -222,17 +221,17 @@ def _carried_contributions(carried: DataFrame) -> DataFrame:
     )
 
 
-def folded_events(validated: DataFrame, carried: DataFrame | None = None) -> DataFrame:
+def folded_events(validated: DataFrame, carried: DataFrame | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """Running session features after each valid message, in arrival order.
 
     ``carried`` holds the newest features of sessions seen before, one row each;
-    the fold goes on from there. A hot session is spread over tasks by ranges of
+    the fold goes on from there. ``keep`` names further columns of the messages. A hot session is spread over tasks by ranges of
     offsets: counters and the plain cart are running sums. From a session's
     first negative price on, the cart is folded per range (``chained_carts``).
     """
-    events = _contributions(validated)
+    events = _contributions(validated, keep)
     if carried is not None:
-        events = events.unionByName(_carried_contributions(carried))
+        events = events.unionByName(_carried_contributions(carried), allowMissingColumns=True)
     is_check = F.col("event_type").isin("checkout_start", "purchase")
     priced = F.struct(F.coalesce(is_check, F.lit(False)).alias("by_check"), F.col("_price").alias("price"))
     priced = F.when(~F.col("_keeps_cart") & (F.col("_price") > 0), priced)
@@ -261,6 +260,7 @@ def folded_events(validated: DataFrame, carried: DataFrame | None = None) -> Dat
     negative = F.col("_negative_before") + (~F.col("_keeps_cart") & (F.col("_price") < 0)).cast("long")
     rows = scanned.select(
         *EVENT_COLUMNS,
+        *keep,
         "customer_id",
         "product_id",
         "seller_id",

@@ -77,7 +77,8 @@ def judged_messages(messages: DataFrame, carried: DataFrame) -> DataFrame:
     Messages of an open session name the ids of the message that opened it.
     """
     judged = validate_events(decode_events(messages), carried)
-    valid = folded_events(judged, carried).withColumns({"valid": F.lit(True), "reason": F.lit(None).cast("string")})
+    valid = folded_events(judged, carried, keep=["msg_key", "published_at"])
+    valid = valid.withColumns({"valid": F.lit(True), "reason": F.lit(None).cast("string")})
     rejected = judged.where("not valid").select(
         "msg_offset",
         "valid",
