@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +48,13 @@ def parse_event_time(spark: SparkSession, raw_dir: str) -> DataFrame:
     return ops.parse_event_times(decoded_messages(spark, raw_dir))
 
 
+def event_span(spark: SparkSession, raw_dir: str) -> tuple[dt.datetime, ...]:
+    """A whole second before the first accepted event time and one after the last; nothing without events."""
+    second = F.unix_seconds("event_timestamp")
+    span = parse_event_time(spark, raw_dir).agg(F.min(second) - 2, F.max(second) + 1).first()
+    return tuple(dt.datetime(1970, 1, 1) + dt.timedelta(seconds=s) for s in span if s is not None)
+
+
 def validate_events(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Verdict and first rejection reason of every message."""
     return ops.validate_events(decoded_messages(spark, raw_dir)).select(

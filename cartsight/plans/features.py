@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from cartsight.plans.orders import OrderInputs
 from cartsight.plans.sessions import build_sessions
 from cartsight.session import cut_lineage, scratch_path, stored
 from cartsight.sources import tables
-from cartsight.sources.keyed import merge_keyed, read_keyed
+from cartsight.sources.keyed import latest_batch, merge_keyed, read_keyed
 
 # Default end of the online snapshot and of the daily materialization.
 SNAPSHOT_END = dt.datetime(2018, 9, 1, 0, 0, 0)
@@ -131,7 +132,7 @@ def materialize(spark: SparkSession, raw_dir: str, store_path: str, end: dt.date
     customer's purchases and every seller's reviews add up to. The features of
     new orders and reviews follow from these totals, so a run reads only orders,
     reviews and sessions later than the recorded end; the first one reads all
-    history. The end time is recorded last: after a failed run, readers still see
+    history. Each run's feature rows are kept as well, for :func:`stored_views`. The end time is recorded last: after a failed run, readers still see
     the previous snapshot, and the next run starts from it. A run that does not
     move the end forward changes nothing. Rows that arrive with a time before
     the recorded end are not taken up.
@@ -152,12 +153,56 @@ def materialize(spark: SparkSession, raw_dir: str, store_path: str, end: dt.date
             "seller": order_ops.seller_feature_mart(credited, sellers),
             "session": ops.session_feature_mart(sessions),
         }
-        newest = stored(ops.latest_snapshot(views, ts_literal(end)), "new-features")
+        for name, rows in views.items():
+            known = rows.where(F.col("event_timestamp") <= ts_literal(end))
+            written = tables.write_batch(known, _history(store_path, name), _version(end))
+            views[name] = spark.read.schema(rows.schema).parquet(written)
+        newest = stored(ops.latest_snapshot(views), "new-features")
         merge_keyed(newest, os.path.join(store_path, "snapshot"), SNAPSHOT_KEYS, _version(end))
         tables.write_json_record(spark, {"end": end.isoformat(sep=" ")}, os.path.join(store_path, "end_time"))
     return online_snapshot(spark, store_path)
 
 
+def _history(store_path: str, view: str) -> str:
+    return os.path.join(store_path, "history", view)
+
+
+def stored_views(
+    spark: SparkSession, store_path: str, names: Sequence[str], first: int, last: int
+) -> dict[str, DataFrame]:
+    """The stored feature rows that a look at any time from ``first`` to ``last`` can need.
+
+    Times are in whole seconds since 1970. Of each entity these are its newest
+    row in the last snapshot before ``first``, and the rows of the runs after it,
+    up to the one that reaches ``last``. Earlier history is not read, unless
+    ``first`` lies before every snapshot. Features are doubles.
+    """
+    path = os.path.join(store_path, "snapshot")
+    snapshot = read_keyed(spark, path, SNAPSHOT_SCHEMA, SNAPSHOT_KEYS, before=first)
+    since = latest_batch(spark, path, before=first)
+    views = {}
+    for name in names:
+        spec = ops.default_view(name)
+        opening = snapshot.where(F.col("view") == name).select(
+            F.col("entity_key").alias(spec.key),
+            "event_timestamp",
+            *[F.col("features")[feature].alias(feature) for feature in spec.features],
+        )
+        columns = [f"{spec.key} string", "event_timestamp timestamp", *[f"{c} string" for c in spec.tiebreakers]]
+        folders = tables.complete_batches(spark, _history(store_path, name), since, last + 1)
+        if folders:
+            newer = spark.read.parquet(*folders).select(
+                F.col(spec.key).cast("string").alias(spec.key),
+                "event_timestamp",
+                *[F.col(c).cast("string").alias(c) for c in spec.tiebreakers],
+                *[F.col(c).cast("double").alias(c) for c in spec.features],
+            )
+        else:
+            newer = spark.createDataFrame([], ", ".join(columns + [f"{c} double" for c in spec.features]))
+        views[name] = newer.unionByName(opening, allowMissingColumns=True)
+    return views
+
+
 def online_snapshot(spark: SparkSession, store_path: str) -> DataFrame:
     """The stored snapshot at its recorded end time; empty before the first run."""
     end = recorded_end(spark, store_path)

@@ -41,6 +41,12 @@ def segments(spark: SparkSession, path: str, before: int | None = None) -> list[
     return chosen
 
 
+def latest_batch(spark: SparkSession, path: str, before: int | None = None) -> int | None:
+    """The last batch the table holds; ``before`` as for :func:`segments`."""
+    found = segments(spark, path, before)
+    return int(_SEGMENT.search(found[0][1])[1]) if found else None
+
+
 def _newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key: that of the latest batch."""
     others = F.struct(*[c for c in rows.columns if c not in keys])

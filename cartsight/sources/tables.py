@@ -15,6 +15,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 _VERSION = re.compile(r"^v(\d{6,})$")
+_BATCH = re.compile(r"^batch=(\d+)$")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -114,22 +115,34 @@ def complete_folders(spark: SparkSession, path: str) -> list[str]:
     return sorted(f.toString() for f in folders if fs.exists(jvm.org.apache.hadoop.fs.Path(f, "_SUCCESS")))
 
 
-def complete_batches(spark: SparkSession, path: str) -> list[str]:
-    """One complete attempt folder per batch under ``path``, in batch order."""
+def complete_batches(
+    spark: SparkSession, path: str, after: int | None = None, until: int | None = None
+) -> list[str]:
+    """One complete attempt folder per batch under ``path``, in batch order.
+
+    With ``after``, only later batches; with ``until``, none beyond the first
+    that has this id or a greater one.
+    """
     fs, jpath, _ = _fs(spark, path)
     if not fs.exists(jpath):
         return []
+    found = {m[1]: s for s in fs.listStatus(jpath) if (m := _BATCH.match(s.getPath().getName()))}
     chosen: list[str] = []
-    for batch in sorted(fs.listStatus(jpath), key=lambda s: s.getPath().getName()):
-        if not batch.getPath().getName().startswith("batch="):
+    for batch_id, batch in sorted((int(name), status.getPath().toString()) for name, status in found.items()):
+        if after is not None and batch_id <= after:
             continue
-        chosen += complete_folders(spark, batch.getPath().toString())[:1]
+        complete = complete_folders(spark, batch)[:1]
+        chosen += complete
+        if complete and until is not None and batch_id >= until:
+            break
     return chosen
 
 
-def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
-    """All micro-batch rows written by :func:`write_batch`, each batch once."""
-    paths = complete_batches(spark, path)
+def read_batches(
+    spark: SparkSession, path: str, schema, after: int | None = None, until: int | None = None
+) -> DataFrame:
+    """Rows written by :func:`write_batch`, each batch once; bounds as for :func:`complete_batches`."""
+    paths = complete_batches(spark, path, after, until)
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)

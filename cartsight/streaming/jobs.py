@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from cartsight.operators import traffic
 from cartsight.operators.features import asof_views, default_view, within_ttl
 from cartsight.operators.scoring import feature_map
 from cartsight.schemas import FEATURE_COLUMNS, SERVE_LOG_SCHEMA, VIEW_FEATURES
-from cartsight.session import scratch_path, stored
+from cartsight.session import scratch_path
 from cartsight.sources import tables
 from cartsight.streaming import sessions as session_stream
 
@@ -74,7 +76,7 @@ def request_rates_stream(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def score_live_batch(batch: DataFrame, views: dict[str, DataFrame], scorer) -> DataFrame:
-    """Score one micro-batch of session feature rows against the static feature views."""
+    """Score one micro-batch of session feature rows with the newest feature rows at their times."""
     keys = {name: default_view(name).key for name in ("user", "product", "seller")}
     history = {name: views[name].join(batch.select(key).distinct(), key, "left_semi") for name, key in keys.items()}
     frame = asof_views(batch.where(F.col("valid")), "event_timestamp", history)
@@ -109,17 +111,26 @@ def start_live_scoring(
     spark: SparkSession,
     source: str,
     output_path: str,
-    views: dict[str, DataFrame],
+    views_between: Callable[[int, int], dict[str, DataFrame]],
     scorer,
     max_files_per_trigger: int | None = None,
 ):
-    """Live scoring: click stream, session state, batch features, model, prediction log."""
+    """Live scoring: click stream, session state, batch features, model, prediction log.
+
+    ``views_between(first, last)`` gives the rows of the user, product and seller
+    views that events from ``first`` to ``last`` (seconds since 1970) can need. So a
+    micro-batch reads what its own time span asks for, not all feature history.
+    """
     stream = session_stream.read_click_topic(spark, source, max_files_per_trigger=max_files_per_trigger)
     log_path = os.path.join(output_path, "predictions")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         judged = session_stream.consume(batch, batch_id, output_path)
-        tables.write_batch(score_live_batch(judged, views, scorer), log_path, batch_id)
+        second = F.unix_seconds("event_timestamp")
+        span = judged.where("valid").agg(F.min(second).alias("first"), F.max(second).alias("last")).first()
+        if span["first"] is not None:
+            views = views_between(span["first"], span["last"])
+            tables.write_batch(score_live_batch(judged, views, scorer), log_path, batch_id)
 
     return (
         stream.writeStream.foreachBatch(write)
@@ -136,17 +147,29 @@ PREDICTION_SCHEMA = (
 )
 
 
-def live_scoring_stream(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Prediction log of live scoring over the whole click topic."""
+def live_scoring_stream(spark: SparkSession, raw_dir: str, store_path: str | None = None) -> DataFrame:
+    """Prediction log of live scoring over the whole click topic.
+
+    Features come from the online store at ``store_path``, as the daily runs
+    keep it. Without one, a store is built in two runs: up to the topic's first
+    event, and from there to its last.
+    """
     from cartsight.operators.model import probability_of
-    from cartsight.plans.features import feature_views
+    from cartsight.plans.events import event_span
+    from cartsight.plans.features import materialize, stored_views
     from cartsight.plans.training import serving_model
 
     model = serving_model(spark, raw_dir)
-    # Written once: every micro-batch reads them.
-    views = {k: stored(v, f"view-{k}") for k, v in feature_views(spark, raw_dir).items() if k != "session"}
+    if store_path is None:
+        store_path = scratch_path(spark, "online-store")
+        for end in event_span(spark, raw_dir):
+            materialize(spark, raw_dir, store_path, end)
     out = scratch_path(spark, "live-scoring")
     start_live_scoring(
-        spark, raw_dir, out, views, lambda df: probability_of(model, df, "probability")
+        spark,
+        raw_dir,
+        out,
+        partial(stored_views, spark, store_path, ("user", "product", "seller")),
+        lambda df: probability_of(model, df, "probability"),
     ).awaitTermination()
     return tables.read_batches(spark, os.path.join(out, "predictions"), PREDICTION_SCHEMA)
