@@ -15,6 +15,7 @@ from cartsight.operators.click_sessions import click_sessions, session_outcomes
 from cartsight.operators.sessions import session_lookup
 from cartsight.plans.orders import OrderInputs
 from cartsight.plans.sessions import build_sessions
+from cartsight.schemas import CLICK_MESSAGES_SCHEMA
 from cartsight.session import cut_lineage, scratch_path, stored
 from cartsight.sources import raw, tables
 from cartsight.streaming import sessions as stream
@@ -87,32 +88,36 @@ def session_features(spark: SparkSession, raw_dir: str) -> DataFrame:
     return ops.session_features(ops.validate_events(decoded_messages(spark, raw_dir)))
 
 
+def offset_after(messages: DataFrame, count: int, done: int | None = None) -> int | None:
+    """The offset that follows the first ``count`` messages after ``done``; None if there are fewer."""
+    newer = messages.select("msg_offset").where(F.col("msg_offset") > (-1 if done is None else done))
+    reached = ordering.global_positions(newer, ["msg_offset"]).where(F.col("position") == count).first()
+    return reached and reached["msg_offset"] + 1
+
+
 def run_consumer(
-    spark: SparkSession,
-    source: str,
-    output_path: str | None = None,
-    max_files_per_trigger: int | None = None,
-    max_messages: int | None = None,
+    spark: SparkSession, source: str, output_path: str | None = None, max_messages: int | None = None
 ) -> str:
     """Run the consumer over everything available now; returns its output folder.
 
-    With ``max_messages`` it reads file by file and stops once that many
-    messages are through. A later run on the same folder goes on where it stopped.
+    With ``max_messages`` it reads that many messages in the order of their
+    offsets and stops, also inside a file (messages that share the last offset are
+    read together). A later run on the same folder goes on where it stopped.
     """
     output_path = output_path or scratch_path(spark, "consumer")
-    query = stream.start_consumer(
-        spark,
-        source,
-        output_path,
-        os.path.join(output_path, "_checkpoint"),
-        max_files_per_trigger=max_files_per_trigger or (1 if max_messages else None),
-    )
-    read: dict[int, int] = {}
-    while max_messages and not query.awaitTermination(0.2):
-        read |= {p["batchId"]: p["numInputRows"] for p in query.recentProgress}
-        if sum(read.values()) >= max_messages:
-            query.stop()  # a batch under way is done again by the next run
-    query.awaitTermination()
+    by_file, by_offset = (os.path.join(output_path, name) for name in ("_checkpoint", "_offsets"))
+    if max_messages is None and not tables.path_exists(spark, by_offset):
+        stream.start_consumer(spark, source, output_path, by_file).awaitTermination()
+        return output_path
+    if tables.path_exists(spark, by_file):
+        raise ValueError(f"{output_path} was filled file by file; give a run with a bound a folder of its own")
+    options = {}
+    if max_messages is not None:
+        done = stream.read_messages(spark, output_path).agg(F.max("msg_offset")).first()[0]
+        topic = spark.read.schema(CLICK_MESSAGES_SCHEMA).parquet(f"{source}/click_messages*.parquet")
+        until = offset_after(topic, max_messages, done)
+        options = {} if until is None else {"until": str(until)}
+    stream.start_consumer(spark, source, output_path, by_offset, "offsets", options).awaitTermination()
     return output_path
 
 

@@ -137,13 +137,17 @@ def jdbc_table(
     """Write shoppers over JDBC in batches of 2,000 and read them back by query.
 
     Without a URL an in-memory Derby database inside this JVM is used (no
-    server, no port).
+    server, no port). Other executors cannot reach it, so a cluster needs a URL.
     """
+    if not url and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("name a database that all executors can reach")
     url = url or DERBY_URL.format(name=spark.sparkContext.applicationId.replace("-", "_"))
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"} if url.startswith("jdbc:derby") else {}
     shoppers = raw.read_raw(spark, raw_dir, "shoppers")
     warehouse.jdbc_write(shoppers, url, table, 2000, props)
     warehouse.jdbc_write(shoppers, url, table, 2000, props)
-    back = warehouse.jdbc_query(spark, url, f"select * from {table}", props)
+    # Spark stores text in columns that some databases only compare after a cast.
+    key = 'cast("customer_id" as varchar(64))'
+    back = warehouse.jdbc_query(spark, url, f"select * from {table}", props, key)
     lower = {c.lower(): c for c in back.columns}
     return back.select([F.col(lower[c]).alias(c) for c in shoppers.columns])

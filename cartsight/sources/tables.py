@@ -24,6 +24,11 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath, jvm
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, jpath, _ = _fs(spark, path)
+    return fs.exists(jpath)
+
+
 def _versions(spark: SparkSession, path: str) -> list[tuple[int, str]]:
     fs, jpath, jvm = _fs(spark, path)
     if not fs.exists(jpath):

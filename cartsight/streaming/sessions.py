@@ -23,6 +23,7 @@ from cartsight.schemas import CLICK_MESSAGES_SCHEMA
 from cartsight.session import cut_lineage
 from cartsight.sources import tables
 from cartsight.sources.keyed import merge_keyed, read_keyed
+from cartsight.sources.offset_topic import OffsetTopic
 
 FEATURE_SCHEMA = (
     "session_id string, customer_id string, product_id string, seller_id string, event_timestamp timestamp, "
@@ -48,6 +49,8 @@ def read_click_topic(
     ``fmt='parquet'`` reads ``click_messages*.parquet`` in the folder, each a file
     or a folder of part files, with the declared message schema, from the
     earliest file on;
+    ``fmt='offsets'`` reads the same files by message offset, up to the option
+    ``until`` (see ``sources.offset_topic``);
     ``fmt='kafka'`` reads a Kafka topic from the earliest offset (options
     carry the servers and topic).
     """
@@ -63,6 +66,9 @@ def read_click_topic(
             F.col("value").cast("string").alias("value"),
             F.col("timestamp").alias("published_at"),
         )
+    if fmt == "offsets":
+        spark.dataSource.register(OffsetTopic)
+        return spark.readStream.format(OffsetTopic.name()).options(path=source, **(options or {})).load()
     reader = spark.readStream.schema(CLICK_MESSAGES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
