@@ -212,10 +212,11 @@ def _listed(spans: Column) -> Column:
 def document_secrets(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per document: secrets by kind, a digest of those found by form, and the list of all."""
     found = find_secrets(spark.read.parquet(f"{raw_dir}/documents.parquet"))
-    counts = [
-        F.size(F.filter("secrets", lambda x, i=i: x["kind"] == i)).cast("long").alias(f"n_{kind}")
-        for i, kind in enumerate(KINDS[:3])
-    ]
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda x: x["kind"] == KINDS.index(kind))).cast("long")
+
+    counts = [count(kind).alias(f"n_{kind}") for kind in KINDS[:3]]
     by_form = F.filter("secrets", lambda x: x["kind"] < 3)
     return found.select(
         "doc_id", *counts, F.sha2(_listed(by_form), 256).alias("base_sha256"), _listed(F.col("secrets")).alias("spans")
