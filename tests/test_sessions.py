@@ -40,6 +40,13 @@ def test_product_window_ties(spark):
     assert [r["product_conversion_rate_7d"] for r in rows] == [None, 1.0]
 
 
+def test_product_window_moves_each_session_once(spark):
+    """Sessions pass through one scan: none is joined back by its id, so a repeated id multiplies no rows."""
+    rows = [("s1", "p", ts("2018-01-01 00:00:00"), 1)] * 2 + [("s2", "p", ts("2018-01-08 00:00:00"), 0)]
+    found = ops.product_window_7d(spark.createDataFrame(rows, SESS)).collect()
+    assert sorted(r.product_view_count_7d for r in found) == [0, 1, 2]
+
+
 def test_session_table_shape_and_window(spark, data_dir):
     raw = f"{data_dir}/sf0.01"
     table = plans.build_sessions(spark, raw)
