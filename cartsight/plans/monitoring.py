@@ -202,7 +202,9 @@ def online_feature_skew(spark: SparkSession, raw_dir: str, tolerance: float = 1e
         "request_id", "customer_id", "seller_id", *[F.col(f).alias(f"online_{f}") for f in features]
     )
     requests = raw.read_raw(spark, raw_dir, "score_requests").select("request_id", "received_at")
-    rows = buyer_history(served.join(requests, "request_id"), inp.person_orders(), "received_at")
+    # Each history reads these rows more than once.
+    rows = stored(served.join(requests, "request_id"), "served-features")
+    rows = stored(buyer_history(rows, inp.person_orders(), "received_at"), "buyer-history")
     rows = seller_history(rows, inp.credited, "received_at")
     pairs = F.array(*[
         F.struct(
