@@ -11,7 +11,7 @@ from cartsight.operators import features as feature_ops
 from cartsight.operators import orders as order_ops
 from cartsight.plans.sessions import build_sessions
 from cartsight.schemas import ORDER_TABLES
-from cartsight.session import scratch_path
+from cartsight.session import scratch_path, stored
 from cartsight.sources import raw, warehouse
 
 RAW_DB = "cartsight_raw"
@@ -80,9 +80,9 @@ def refresh_marts(
     credited = order_ops.seller_reviews(spark.table("stg_reviews"), items)
     purchases = order_ops.customer_purchases(purchased, items, spark.table("stg_customers"))
     marts = {
-        "fct_user_features": order_ops.user_feature_mart(purchases),
+        "fct_user_features": order_ops.user_feature_mart(stored(purchases, "purchases")),
         "fct_product_features": feature_ops.product_feature_mart(spark.table("stg_sessions")),
-        "fct_seller_features": order_ops.seller_feature_mart(credited),
+        "fct_seller_features": order_ops.seller_feature_mart(stored(credited, "credited-reviews")),
         "fct_session_features": feature_ops.session_feature_mart(spark.table("stg_sessions")),
     }
     for table, df in marts.items():
