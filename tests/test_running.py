@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from cartsight.operators import running
+from cartsight.operators import ordering, running
+from cartsight.plans import features, serving
 
 ROWS = [(key, at, 10 * at + len(key or "")) for key in ("a", "bb", None) for at in range(1, 8)] + [("ccc", 5, None)]
 
@@ -54,3 +55,31 @@ def test_running_sums_go_on_from_an_opening(spark, monkeypatch, limit):
 def test_rows_of_small_keys_are_shuffled_once(spark):
     plan = scan(spark)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
+
+
+def test_time_split_sorts_only_times_and_ids(spark, monkeypatch):
+    sorted_columns = []
+
+    def recorded(df, *args, **kwargs):
+        sorted_columns.append(df.columns)
+        return positions(df, *args, **kwargs)
+
+    positions = ordering.global_positions
+    monkeypatch.setattr(ordering, "global_positions", recorded)
+    rows = spark.range(10).select(
+        F.timestamp_seconds("id").alias("session_ts"), F.lit("s").alias("session_id"), F.lit("wide").alias("text")
+    )
+    split = ordering.time_split(rows, 0.3)
+    assert split.where("split = 'train'").count() == 7
+    assert sorted_columns == [["session_ts", "session_id"]]
+    # Rows that are equal in both are still dealt to both sides.
+    alike = rows.withColumn("session_ts", F.timestamp_seconds(F.lit(0)))
+    assert ordering.time_split(alike, 0.3).where("split = 'train'").count() == 7
+
+
+def test_rows_read_repeatedly_are_written_first(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    live = serving.live_session_rows(spark, folder)
+    views = features.feature_views(spark, folder)
+    plans = [df._jdf.queryExecution().executedPlan().toString() for df in (live, views["user"], views["seller"])]
+    assert not any("Join" in plan for plan in plans)
