@@ -124,6 +124,20 @@ def test_a_hot_session_with_a_negative_price_is_shared_out(spark, monkeypatch):
     assert len(tasks) > 3 and max(r["count"] for r in tasks) < len(events) / 2
 
 
+def test_a_batch_reads_json_and_scans_sessions_once(spark, monkeypatch):
+    """What a batch writes comes from stored rows, not from the messages' text all over again."""
+    plans, write = [], stream.tables.write_batch
+
+    def noted(df, *rest):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return write(df, *rest)
+
+    monkeypatch.setattr(stream.tables, "write_batch", noted)
+    stream.consume(messages(spark, made_up_messages(5)), 0, tempfile.mkdtemp(prefix="consumer-"))
+    assert len(plans) == 2
+    assert not any(step in plan for plan in plans for step in ("from_json", "Window"))
+
+
 def test_batches_of_any_size_equal_one_loop(spark):
     """Batches are made up, and one is repeated as after a failure."""
     events = made_up_messages(9)
