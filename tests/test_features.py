@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from cartsight.operators import features as ops
 from cartsight.plans import features as plans
+from cartsight.plans import sessions
+from cartsight.schemas import VIEW_KEYS
 from cartsight.session import cut_lineage
 from conftest import ts
 
@@ -114,3 +116,15 @@ def test_one_scan_matches_each_view_alone(spark, data_dir):
         spec = ops.default_view(name)
         alone = cut_lineage(ops.asof_attach(alone, spec.key, "event_timestamp", "session_id", rows, spec, f"_m_{name}"))
     assert sorted(map(str, together.collect())) == sorted(map(str, alone.collect()))
+
+
+def test_views_of_one_session_hold_its_entities_only(spark, data_dir):
+    raw = f"{data_dir}/sf0.001"
+    newest = sessions.session_lookup(spark, raw).first().asDict()
+    every = plans.feature_views(spark, raw)
+    for name, rows in plans.entity_views(spark, raw, newest).items():
+        key = VIEW_KEYS[name]
+        expected = every[name].where(F.col(key) == newest[key])
+        found = sorted(map(str, rows.collect()))
+        assert found == sorted(map(str, expected.collect()))
+        assert found or name != "product"
