@@ -68,9 +68,10 @@ def merge_keyed(updates: DataFrame, path: str, keys: Sequence[str], batch_id: in
     """Replace the rows of the keys in ``updates`` (one row per key), as batch ``batch_id``."""
     spark = updates.sparkSession
     rows = updates.withColumn("batch_id", F.lit(batch_id).cast("long"))
-    size, first = updates.count(), batch_id
+    earlier = segments(spark, path, before=batch_id)
+    size, first = updates.count() if earlier else 0, batch_id
     merged = []
-    for begin, folder in segments(spark, path, before=batch_id):
+    for begin, folder in earlier:
         held = spark.read.schema(rows.schema).parquet(folder)
         count = held.count()
         if count > 2 * size:

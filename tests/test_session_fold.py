@@ -172,3 +172,28 @@ def test_keyed_table_keeps_one_row_a_key(spark):
         assert sorted(map(tuple, now.collect())) == sorted(expected.items())
         folders = [folder for _, folder in keyed.segments(spark, path)]
         assert spark.read.parquet(*folders).count() < 2 * len(expected)
+
+
+def test_validation_moves_only_the_columns_asked_for(spark):
+    judged = ops.validate_events(ops.decode_events(messages(spark, made_up_messages(1))))
+    plan = judged.select("msg_offset", "event_timestamp", "valid", "reason")._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() != "Join":
+        plan = plan.children().head()
+    moved = plan.children().head().output()
+    names = {moved.apply(i).name() for i in range(moved.size())}
+    assert {"session_id", "event_timestamp"} <= names
+    assert not names & {"customer_id", "product_id", "seller_id", "event_ts"}
+
+
+def test_first_batch_of_a_keyed_table_is_computed_once(spark, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(_):
+        seen.add(1)
+        return True
+
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int").where(counted("k"))
+    keyed.merge_keyed(rows, str(tmp_path), ["k"], 0)
+    assert seen.value == 2
+    assert {tuple(r) for r in keyed.read_keyed(spark, str(tmp_path), "k string, v int", ["k"]).collect()} == {("a", 1), ("b", 2)}
