@@ -21,6 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartsight.session import CODEC
 from cartsight.sources.tables import complete_folders
 
 _SEGMENT = re.compile(r"to=(\d+)-from=(\d+)-[0-9a-f]+$")
@@ -81,4 +82,5 @@ def merge_keyed(updates: DataFrame, path: str, keys: Sequence[str], batch_id: in
     for held in merged:
         rows = rows.unionByName(held)
     rows = _newest(rows, keys) if merged else rows.repartition(*keys)
-    rows.write.mode("errorifexists").parquet(f"{path.rstrip('/')}/to={batch_id}-from={first}-{uuid.uuid4().hex}")
+    folder = f"{path.rstrip('/')}/to={batch_id}-from={first}-{uuid.uuid4().hex}"
+    rows.write.mode("errorifexists").parquet(folder, compression=CODEC)

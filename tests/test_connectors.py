@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from cartsight.plans import events
-from cartsight.sources import warehouse
+from cartsight.sources import tables, warehouse
 from cartsight.streaming import sessions as stream
 
 DRIVER = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
@@ -52,3 +54,11 @@ def test_a_bound_stops_inside_a_file(spark, data_dir):
     assert read() == first + second
     events.run_consumer(spark, topic, out, max_messages=5)
     assert read() == first + second
+
+
+def test_written_tables_are_packed_tightly(spark, tmp_path):
+    rows = spark.range(5).select(F.sha2(F.col("id").cast("string"), 256).alias("key")).coalesce(1)
+    written = [tables.write_table(rows, f"{tmp_path}/table"), tables.write_batch(rows, f"{tmp_path}/log", 0)]
+    for folder in written:
+        (file,) = Path(folder).glob("*.parquet")
+        assert pq.ParquetFile(file).metadata.row_group(0).column(0).compression == "ZSTD"
